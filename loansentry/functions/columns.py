@@ -86,9 +86,12 @@ def ratio(numerator: str | Column, denominator: str | Column) -> Column:
 
 
 def rounded_ratio(numerator: str | Column, denominator: str | Column, digits: int = 6) -> Column:
-    """Exact numerator / denominator rounded half-up, 0 when the denominator is 0."""
+    """Exact numerator / denominator rounded half-up, 0 when the denominator is 0.
+
+    Integer counts are divided as decimal(20, 0), which leaves 18 exact decimals.
+    """
     exact = F.try_divide(
-        col_of(numerator).cast(T.DecimalType(38, 0)), col_of(denominator).cast(T.DecimalType(38, 0))
+        col_of(numerator).cast(T.DecimalType(20, 0)), col_of(denominator).cast(T.DecimalType(20, 0))
     )
     return F.coalesce(round_half_up(exact, digits), F.lit(0.0))
 

@@ -19,12 +19,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loansentry import schemas
-from loansentry.operators import approx, changefeed, history, portfolio, profile, quarantine, sampling
+from loansentry.functions import iso_date
+from loansentry.operators import approx, changefeed, history, portfolio, profile, quarantine, sampling, synthetic
 from loansentry.operators.configured import run_configured_suite, rules_from_config, validate_rule_config
 from loansentry.operators.rules import DEFAULT_SUITE, rules_for
 from loansentry.operators.suite import run_suite
+from loansentry.plans import end_to_end
+from loansentry.sources.export import export_bundle
 from loansentry.sources.tables import (
     LoanStore,
+    read_loan_files,
     read_loans,
     read_results,
     read_rules,
@@ -33,6 +37,9 @@ from loansentry.sources.tables import (
     table_path,
 )
 from loansentry.sources.workspace import job_folder
+from loansentry.streaming import changefeed as stream_changefeed
+from loansentry.streaming import quality as stream_quality
+from loansentry.streaming.sources import file_stream, run_available
 
 DEFAULT_RUN_ID = "A0000001"
 DEFAULT_CHECKED_AT = "2027-01-01 00:00:00"
@@ -108,8 +115,6 @@ def check_results_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def suite_by_load_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from loansentry.functions import iso_date
-
     run_id, checked_at = run_stamp(spark)
     loans = _loans(spark, tables_dir).withColumn("load_date", iso_date("loaded_at"))
     out = run_suite(loans, run_id, checked_at, DEFAULT_SUITE, group_cols=["load_date"])
@@ -336,7 +341,180 @@ def regrade_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = LoanStore(spark, job_folder(spark, tables_dir, "store"))
+    store = LoanStore(spark, job_folder(spark, tables_dir, "dedupe_history"))
     store.import_history(read_results(spark, tables_dir))
     store.rewrite_history(history.dedupe_history(store.history()))
     return store.history()
+
+
+# -- tables, views, exports and the whole run -------------------------------------------
+
+
+def create_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return LoanStore(spark, job_folder(spark, tables_dir, "store")).create_tables()
+
+
+def reload_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = LoanStore(spark, job_folder(spark, tables_dir, "store"))
+    store.create_tables()
+    rows = store.reload(read_loans(spark, tables_dir))
+    return spark.createDataFrame([(rows,)], "rows_loaded bigint")
+
+
+def load_loan_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = LoanStore(spark, job_folder(spark, tables_dir, "store"))
+    store.create_tables()
+    rows = store.reload(read_loan_files(spark, table_path(tables_dir, "raw_loans")))
+    return spark.createDataFrame([(rows,)], "rows_loaded bigint")
+
+
+def scan_loans_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _loans(spark, tables_dir)
+
+
+def append_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append a copy of the greatest-run_id run under a new run id to a copy of the history."""
+    run_id, _ = run_stamp(spark)
+    earlier = read_results(spark, tables_dir)
+    store = LoanStore(spark, job_folder(spark, tables_dir, "append_results"))
+    store.import_history(earlier)
+    batch = earlier.join(history.latest_run(earlier, by="run_id"), "run_id", "left_semi").withColumn(
+        "run_id", F.lit(run_id)
+    )
+    store.append_results(history.dedupe_history(batch))
+    return store.history()
+
+
+def log_check_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run_id, checked_at = run_stamp(spark)
+    store = LoanStore(spark, job_folder(spark, tables_dir, "log_check_run"))
+    store.import_history(read_results(spark, tables_dir))
+    results = run_suite(_loans(spark, tables_dir), run_id, checked_at, DEFAULT_SUITE)
+    store.append_results(results)
+    return store.history()
+
+
+def register_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return end_to_end.register_views(spark, read_loans(spark, tables_dir), read_results(spark, tables_dir))
+
+
+def load_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    end_to_end.register_views(spark, read_loans(spark, tables_dir), read_results(spark, tables_dir))
+    return end_to_end.load_views(spark)
+
+
+def export_dashboard_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    exports = end_to_end.dashboard_exports(read_loans(spark, tables_dir), read_results(spark, tables_dir))
+    return export_bundle(spark, exports, job_folder(spark, tables_dir, "exports"))
+
+
+def build_report_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run_id, checked_at = run_stamp(spark)
+    loans = read_loans(spark, tables_dir)
+    folder = job_folder(spark, tables_dir, "report")
+    staged = f"{folder}/run_results"
+    run_suite(scan_loans(loans), run_id, checked_at, DEFAULT_SUITE, keep_position=True).write.mode(
+        "overwrite"
+    ).parquet(staged)
+    datasets = end_to_end.report_datasets(loans, spark.read.parquet(staged))
+    return end_to_end.write_report_datasets(spark, datasets, f"{folder}/datasets")
+
+
+def run_quality_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run_id, checked_at = run_stamp(spark)
+    return end_to_end.run_quality(
+        spark,
+        read_loan_files(spark, table_path(tables_dir, "raw_loans")),
+        read_results(spark, tables_dir),
+        job_folder(spark, tables_dir, "quality_run"),
+        run_id,
+        checked_at,
+    )
+
+
+# -- synthetic loans ------------------------------------------------------------------------
+
+
+def _book_size(spark: SparkSession, tables_dir: str) -> int:
+    """Synthetic tables are as large as the delivered loan table."""
+    return read_loans(spark, tables_dir).count()
+
+
+def generate_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return synthetic.generate_loans(spark, _book_size(spark, tables_dir), DEFAULT_SEED, DEFAULT_AS_OF)
+
+
+def inject_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    n = _book_size(spark, tables_dir)
+    clean = synthetic.generate_loans(spark, n, DEFAULT_SEED, DEFAULT_AS_OF)
+    return synthetic.inject_nulls(clean, n, seed=DEFAULT_SEED)
+
+
+def inject_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    n = _book_size(spark, tables_dir)
+    rows = synthetic.inject_nulls(synthetic.generate_loans(spark, n, DEFAULT_SEED, DEFAULT_AS_OF), n, seed=DEFAULT_SEED)
+    return synthetic.inject_negatives(rows, n, seed=DEFAULT_SEED + 1)
+
+
+def inject_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    n = _book_size(spark, tables_dir)
+    rows = synthetic.inject_nulls(synthetic.generate_loans(spark, n, DEFAULT_SEED, DEFAULT_AS_OF), n, seed=DEFAULT_SEED)
+    rows = synthetic.inject_negatives(rows, n, seed=DEFAULT_SEED + 1)
+    return synthetic.inject_duplicate_keys(rows, n, seed=DEFAULT_SEED + 2)
+
+
+def inject_out_of_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return generate_dirty_loans(spark, tables_dir)
+
+
+def generate_dirty_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return synthetic.generate_dirty_loans(spark, _book_size(spark, tables_dir), DEFAULT_SEED, DEFAULT_AS_OF)
+
+
+# -- streaming ------------------------------------------------------------------------------
+
+
+def _loan_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return file_stream(spark, tables_dir, schemas.RAW_LOANS, pattern="raw_loans.parquet")
+
+
+def _update_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return file_stream(spark, tables_dir, schemas.LOAN_UPDATES, pattern="loan_updates.parquet")
+
+
+def stream_check_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run_id, checked_at = run_stamp(spark)
+    folder = job_folder(spark, tables_dir, "stream_check_suite")
+    run_available(stream_quality.start_check_suite(_loan_stream(spark, tables_dir), folder, run_id, checked_at))
+    return stream_quality.current_results(spark, folder)
+
+
+def stream_daily_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    folder = job_folder(spark, tables_dir, "stream_daily_portfolio")
+    run_available(stream_quality.start_daily_portfolio(_loan_stream(spark, tables_dir), folder))
+    return stream_quality.current_table(spark, folder).orderBy(F.asc_nulls_first("snapshot_date"))
+
+
+def stream_load_quality_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    folder = job_folder(spark, tables_dir, "stream_load_quality_by_hour")
+    run_available(stream_quality.start_load_quality(_loan_stream(spark, tables_dir), folder))
+    return stream_quality.current_table(spark, folder)
+
+
+def stream_merge_loan_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    folder = job_folder(spark, tables_dir, "stream_merge_loan_updates")
+    run_available(stream_changefeed.start_merge(read_loans(spark, tables_dir), _update_stream(spark, tables_dir), folder))
+    return stream_quality.current_table(spark, folder)
+
+
+def stream_update_counts_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    folder = job_folder(spark, tables_dir, "stream_update_counts_by_hour")
+    for query in stream_changefeed.start_update_counts(_update_stream(spark, tables_dir), folder):
+        run_available(query)
+    return stream_changefeed.update_counts(spark, folder)
+
+
+def stream_update_counts_watermarked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    folder = job_folder(spark, tables_dir, "stream_update_counts_watermarked")
+    run_available(stream_changefeed.start_watermarked_counts(_update_stream(spark, tables_dir), folder))
+    return stream_changefeed.watermarked_counts(spark, folder)

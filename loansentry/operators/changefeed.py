@@ -85,8 +85,12 @@ def merge_loan_updates(loans: DataFrame, updates: DataFrame) -> DataFrame:
     later UPSERT recreates it with nulls in the columns no later event set. A
     loan unknown to the snapshot is inserted the same way. Adds last_event_time.
     """
+    return merge_with_state(loans, loan_event_state(updates))
+
+
+def merge_with_state(loans: DataFrame, state: DataFrame) -> DataFrame:
+    """Overlay per-loan event state (as built by `loan_event_state`) on the current loan versions."""
     base = latest_loan_version(loans).withColumn("_in_base", F.lit(True))
-    state = loan_event_state(updates)
     joined = base.join(state, "loan_id", "full_outer")
     deleted_ever = F.col("_last_delete").isNotNull()
     columns = []

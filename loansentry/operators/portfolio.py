@@ -148,7 +148,7 @@ def default_rate_vs_pd(loans: DataFrame) -> DataFrame:
         F.count_if(DEFAULTED).alias("defaulted"),
         exact_mean("pd_score").alias("_avg_pd"),
     )
-    exact_rate = F.col("defaulted").cast(T.DecimalType(38, 0)) / F.col("loan_count").cast(T.DecimalType(38, 0))
+    exact_rate = F.col("defaulted").cast(T.DecimalType(20, 0)) / F.col("loan_count").cast(T.DecimalType(20, 0))
     return out.select(
         "risk_rating",
         "loan_count",

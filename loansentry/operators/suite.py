@@ -51,7 +51,7 @@ def _message(template: str, failed: Column, offenders: Column) -> Column:
     return F.concat(*parts) if parts else F.lit("")
 
 
-def _row_branch(loans: DataFrame, rules: Sequence[Rule], keys: list[str]) -> DataFrame | None:
+def row_branch(loans: DataFrame, rules: Sequence[Rule], keys: list[str]) -> DataFrame | None:
     row_rules = [r for r in rules if r.is_row_rule]
     if not row_rules:
         return None
@@ -77,9 +77,15 @@ def _row_branch(loans: DataFrame, rules: Sequence[Rule], keys: list[str]) -> Dat
     return counted.select(*keys, F.inline(F.array(*entries)))
 
 
-def _unique_branch(loans: DataFrame, rule: Rule, keys: list[str]) -> DataFrame:
-    per_value = loans.groupBy(*keys, F.col(rule.column).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
-    summed = per_value.groupBy(*keys).agg(
+def unique_counts(loans: DataFrame, rule: Rule, keys: list[str]) -> DataFrame:
+    """Rows per distinct value of the rule's column (null is one value), per group."""
+    return loans.groupBy(*keys, F.col(rule.column).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def unique_branch_from_counts(per_value: DataFrame, rule: Rule, keys: list[str]) -> DataFrame:
+    """Fold per-value row counts (possibly several partial counts per value) into the rule's result."""
+    merged = per_value.groupBy(*keys, "_value").agg(F.sum("_n").alias("_n"))
+    summed = merged.groupBy(*keys).agg(
         F.coalesce(F.sum("_n"), F.lit(0)).alias("checked"),
         F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("failed"),
     )
@@ -95,8 +101,14 @@ def _unique_branch(loans: DataFrame, rule: Rule, keys: list[str]) -> DataFrame:
     )
 
 
-def _offender_branch(loans: DataFrame, rule: Rule, keys: list[str], cap: int) -> DataFrame:
-    offenders = loans.where(rule.failure()).select(*keys, F.col(rule.column).alias("_value")).distinct()
+def offender_values(loans: DataFrame, rule: Rule, keys: list[str]) -> DataFrame:
+    """Distinct offending values of an allowed-values rule, per group."""
+    return loans.where(rule.failure()).select(*keys, F.col(rule.column).alias("_value")).distinct()
+
+
+def offender_branch_from_values(values: DataFrame, rule: Rule, keys: list[str], cap: int = OFFENDER_CAP) -> DataFrame:
+    """The smallest `cap` + 1 distinct offenders per group, as a sorted array."""
+    offenders = values.distinct()
     # One more than the cap, so that the message can say there are more.
     if keys:
         w = Window.partitionBy(*keys).orderBy("_value")
@@ -116,6 +128,20 @@ def _offender_branch(loans: DataFrame, rule: Rule, keys: list[str], cap: int) ->
     )
 
 
+def fold_branches(branches: list[DataFrame], keys: list[str]) -> DataFrame:
+    """Combine branch rows per (group, rule); drop scoped rules with nothing in scope."""
+    union = branches[0]
+    for branch in branches[1:]:
+        union = union.unionByName(branch)
+    folded = union.groupBy(*keys, "position", "check_name", "column_name").agg(
+        F.max("scoped").alias("scoped"),
+        F.sum("checked").alias("checked"),
+        F.sum("failed").alias("failed"),
+        F.first("offenders", ignorenulls=True).alias("offenders"),
+    )
+    return folded.where(~(F.col("scoped") & (F.col("checked") == 0))).drop("scoped")
+
+
 def count_rules(
     loans: DataFrame,
     rules: Sequence[Rule] = DEFAULT_SUITE,
@@ -129,26 +155,17 @@ def count_rules(
     keys = list(group_cols)
     rules = applicable(rules, loans)
     branches = []
-    row = _row_branch(loans, rules, keys)
+    row = row_branch(loans, rules, keys)
     if row is not None:
         branches.append(row)
     for rule in rules:
         if rule.kind == "unique":
-            branches.append(_unique_branch(loans, rule, keys))
+            branches.append(unique_branch_from_counts(unique_counts(loans, rule, keys), rule, keys))
         elif rule.kind == "allowed_values":
-            branches.append(_offender_branch(loans, rule, keys, offender_cap))
+            branches.append(offender_branch_from_values(offender_values(loans, rule, keys), rule, keys, offender_cap))
     if not branches:
         return loans.sparkSession.createDataFrame([], _BRANCH_SCHEMA)
-    union = branches[0]
-    for branch in branches[1:]:
-        union = union.unionByName(branch)
-    folded = union.groupBy(*keys, "position", "check_name", "column_name").agg(
-        F.max("scoped").alias("scoped"),
-        F.sum("checked").alias("checked"),
-        F.sum("failed").alias("failed"),
-        F.first("offenders", ignorenulls=True).alias("offenders"),
-    )
-    return folded.where(~(F.col("scoped") & (F.col("checked") == 0))).drop("scoped")
+    return fold_branches(branches, keys)
 
 
 def grade_counts(counts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -188,6 +205,18 @@ def run_suite(
     """
     rules = list(rules)
     graded = grade_counts(count_rules(loans, rules, group_cols), rules)
+    return shape_results(graded, run_id, checked_at, group_cols, table_name, keep_position)
+
+
+def shape_results(
+    graded: DataFrame,
+    run_id: str,
+    checked_at,
+    group_cols: Sequence[str] = (),
+    table_name: str = schemas.TABLE_NAME,
+    keep_position: bool = False,
+) -> DataFrame:
+    """Graded rule counts as rows of the result history, in suite order."""
     keys = list(group_cols)
     out = graded.select(
         *keys,
