@@ -20,8 +20,14 @@ from loansentry.functions import round_half_up
 from loansentry.functions.columns import exact_sum
 
 VALUE_COLUMNS = ["status", "risk_rating", "pd_score", "exposure_at_default"]
-UPSERT = F.col("op") == "UPSERT"
-DELETE = F.col("op") == "DELETE"
+
+
+def _upsert() -> Column:
+    return F.col("op") == "UPSERT"
+
+
+def _delete() -> Column:
+    return F.col("op") == "DELETE"
 
 
 def _event_order() -> Column:
@@ -70,9 +76,9 @@ def latest_update_per_loan(updates: DataFrame) -> DataFrame:
 def loan_event_state(updates: DataFrame) -> DataFrame:
     """Per loan: last event, last DELETE, and per value column the latest UPSERT that set it."""
     order = _event_order()
-    aggs = [F.max(order).alias("_last"), F.max(F.when(DELETE, order)).alias("_last_delete")]
+    aggs = [F.max(order).alias("_last"), F.max(F.when(_delete(), order)).alias("_last_delete")]
     for c in VALUE_COLUMNS:
-        setter = F.when(UPSERT & F.col(c).isNotNull(), order)
+        setter = F.when(_upsert() & F.col(c).isNotNull(), order)
         aggs.append(F.max(setter).alias(f"_{c}_at"))
         aggs.append(F.max_by(F.col(c), setter).alias(f"_{c}_value"))
     return updates.where(F.col("loan_id").isNotNull()).groupBy("loan_id").agg(*aggs)
@@ -120,9 +126,9 @@ def deleted_loans(loans: DataFrame, updates: DataFrame) -> DataFrame:
     order = _event_order()
     events = updates.where(F.col("loan_id").isNotNull()).join(removed.select("loan_id", "_last_delete"), "loan_id")
     before = order < F.col("_last_delete")
-    aggs = [F.max(F.when(DELETE & before, order)).alias("_prev_delete"), F.max("_last_delete").alias("_last_delete")]
+    aggs = [F.max(F.when(_delete() & before, order)).alias("_prev_delete"), F.max("_last_delete").alias("_last_delete")]
     for c in ("status", "exposure_at_default"):
-        aggs.append(F.max_by(F.struct(order.alias("at"), F.col(c).alias("v")), F.when(UPSERT & before & F.col(c).isNotNull(), order)).alias(f"_{c}"))
+        aggs.append(F.max_by(F.struct(order.alias("at"), F.col(c).alias("v")), F.when(_upsert() & before & F.col(c).isNotNull(), order)).alias(f"_{c}"))
     prior = events.groupBy("loan_id").agg(*aggs)
     joined = prior.join(base, "loan_id", "left")
     out = []

@@ -28,8 +28,13 @@ from loansentry.functions import (
 )
 from loansentry.functions.columns import PRODUCT_SCALE, as_decimal, exact_mean, exact_sum
 
-ACTIVE = F.col("status") == "ACTIVE"
-DEFAULTED = F.col("status") == "DEFAULTED"
+
+def _active() -> Column:
+    return F.col("status") == "ACTIVE"
+
+
+def _defaulted() -> Column:
+    return F.col("status") == "DEFAULTED"
 
 
 def _expected_loss() -> Column:
@@ -42,7 +47,7 @@ def risk_tier_summary(loans: DataFrame) -> DataFrame:
     Highest mean PD first, nulls last, then rating.
     """
     out = (
-        loans.where(ACTIVE)
+        loans.where(_active())
         .groupBy("risk_rating")
         .agg(
             F.count(F.lit(1)).alias("loan_count"),
@@ -58,7 +63,7 @@ def risk_tier_summary(loans: DataFrame) -> DataFrame:
 def sector_exposure(loans: DataFrame) -> DataFrame:
     """Active loans per sector and region with a concentration tier from the unrounded sum."""
     out = (
-        loans.where(ACTIVE)
+        loans.where(_active())
         .groupBy("sector", "region")
         .agg(
             F.count(F.lit(1)).alias("loan_count"),
@@ -90,7 +95,7 @@ def daily_portfolio(loans: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("new_loans"),
         rounded_sum("loan_amount", 2).alias("new_volume"),
         rounded_mean("pd_score", 4).alias("avg_pd"),
-        F.count_if(DEFAULTED).alias("defaults"),
+        F.count_if(_defaulted()).alias("defaults"),
     )
     return out.orderBy(F.asc_nulls_first("snapshot_date"))
 
@@ -103,7 +108,7 @@ def recent_daily_portfolio(daily: DataFrame, days: int = 10) -> DataFrame:
 def customer_concentration(loans: DataFrame, top: int = 20) -> DataFrame:
     """The `top` borrowers by active exposure with their share of all active exposure."""
     per_customer = (
-        loans.where(ACTIVE & F.col("customer_id").isNotNull())
+        loans.where(_active() & F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(F.count(F.lit(1)).alias("loan_count"), exact_sum("loan_amount").alias("_exposure"))
     )
@@ -131,7 +136,7 @@ def expected_loss_by_sector_rating(loans: DataFrame) -> DataFrame:
         F.col("pd_score").isNotNull() & F.col("lgd_score").isNotNull() & F.col("exposure_at_default").isNotNull()
     )
     return (
-        loans.where(ACTIVE)
+        loans.where(_active())
         .groupBy("sector", "risk_rating")
         .agg(
             F.count(F.lit(1)).alias("loan_count"),
@@ -145,7 +150,7 @@ def default_rate_vs_pd(loans: DataFrame) -> DataFrame:
     """Observed default share against mean assigned PD, per rating."""
     out = loans.groupBy("risk_rating").agg(
         F.count(F.lit(1)).alias("loan_count"),
-        F.count_if(DEFAULTED).alias("defaulted"),
+        F.count_if(_defaulted()).alias("defaulted"),
         exact_mean("pd_score").alias("_avg_pd"),
     )
     exact_rate = F.col("defaulted").cast(T.DecimalType(20, 0)) / F.col("loan_count").cast(T.DecimalType(20, 0))
@@ -171,7 +176,7 @@ def maturity_profile(loans: DataFrame, as_of: dt.date | str = "2026-12-31") -> D
         .otherwise(F.lit("5y+"))
     )
     return (
-        loans.where(ACTIVE)
+        loans.where(_active())
         .groupBy(bucket.alias("bucket"), "risk_rating")
         .agg(F.count(F.lit(1)).alias("loan_count"), rounded_sum("loan_amount", 2).alias("exposure"))
     )
