@@ -1,6 +1,7 @@
 """Dashboard exports: CSV files a BI tool can load directly.
 
-Each export is a folder `<name>.csv/` of CSV part files with a header row,
+Each export is a folder `<name>.csv/` holding one CSV file with a header row
+(several part files, each with its header, for exports above a million rows),
 doubles written in plain decimal notation (never `1.0E-4`), timestamps as
 `yyyy-MM-dd HH:mm:ss` and quotes escaped by doubling. Rows keep the export's
 order across part files. An empty export is not written, so a previous file of
@@ -37,9 +38,17 @@ def csv_ready(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+# Exports up to this many rows are written as one file with one header row.
+SINGLE_FILE_ROWS = 1_000_000
+
+
+def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
+    """Write `df` as CSV at `path`; one part file when `single_file`, keeping row order."""
+    ready = csv_ready(df)
+    if single_file:
+        ready = ready.coalesce(1)
     (
-        csv_ready(df)
+        ready
         .write.mode("overwrite")
         .option("header", True)
         .option("quote", '"')
@@ -57,9 +66,10 @@ def export_bundle(spark: SparkSession, exports: Mapping[str, DataFrame], folder:
     """Write each non-empty export as `<folder>/<name>.csv`; one row per export written."""
     written = []
     for name, df in exports.items():
-        if df.isEmpty():
+        rows = df.count()
+        if rows == 0:
             continue
         path = f"{folder.rstrip('/')}/{name}.csv"
-        write_csv(df, path)
-        written.append((name, read_csv(spark, path).count()))
+        write_csv(df, path, single_file=rows <= SINGLE_FILE_ROWS)
+        written.append((name, rows))
     return spark.createDataFrame(written, "export_name string, rows_written bigint")
