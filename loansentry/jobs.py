@@ -518,3 +518,14 @@ def stream_update_counts_watermarked(spark: SparkSession, tables_dir: str) -> Da
     folder = job_folder(spark, tables_dir, "stream_update_counts_watermarked")
     run_available(stream_changefeed.start_watermarked_counts(_update_stream(spark, tables_dir), folder))
     return stream_changefeed.watermarked_counts(spark, folder)
+
+
+# -- further reports ---------------------------------------------------------------------------
+
+
+def pd_band_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return portfolio.pd_band_distribution(_loans(spark, tables_dir))
+
+
+def exposure_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return changefeed.exposure_movement(read_loans(spark, tables_dir), read_updates(spark, tables_dir))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loansentry import schemas
-from loansentry.functions import round_half_up
+from loansentry.functions import nan_to_null, round_half_up
 from loansentry.functions.columns import exact_sum
 
 VALUE_COLUMNS = ["status", "risk_rating", "pd_score", "exposure_at_default"]
@@ -184,3 +184,33 @@ def rating_migration_matrix(loans: DataFrame, updates: DataFrame) -> DataFrame:
         .groupBy("from_rating", "to_rating")
         .agg(F.count(F.lit(1)).alias("loans"), round_half_up(exact_sum("exposure_at_default"), 2).alias("exposure"))
     )
+
+
+def exposure_movement(loans: DataFrame, updates: DataFrame) -> DataFrame:
+    """Reconcile EAD through the change feed: loans and EAD before and after, per kind of movement.
+
+    A loan of the current versions is 'deleted' when the feed removes it,
+    'changed' when its EAD differs afterwards and 'unchanged' otherwise; a loan
+    only the feed knows is 'created'. NaN EAD counts as missing.
+    """
+    before = latest_loan_version(loans).select(
+        "loan_id", nan_to_null("exposure_at_default").alias("_before"), F.lit(True).alias("_in_base")
+    )
+    after = merge_loan_updates(loans, updates).select(
+        "loan_id", nan_to_null("exposure_at_default").alias("_after"), F.lit(True).alias("_in_merged")
+    )
+    movement = (
+        F.when(F.col("_in_merged").isNull(), F.lit("deleted"))
+        .when(F.col("_in_base").isNull(), F.lit("created"))
+        .when(F.col("_before").eqNullSafe(F.col("_after")), F.lit("unchanged"))
+        .otherwise(F.lit("changed"))
+    )
+    return (
+        before.join(after, "loan_id", "full_outer")
+        .groupBy(movement.alias("movement"))
+        .agg(
+            F.count(F.lit(1)).alias("loans"),
+            round_half_up(exact_sum("_before"), 2).alias("ead_before"),
+            round_half_up(exact_sum("_after"), 2).alias("ead_after"),
+        )
+    )

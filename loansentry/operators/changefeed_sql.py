@@ -107,3 +107,16 @@ CHECK_MERGED_LOANS_SQL = suite_sql(source=f"(SELECT {_COLS} FROM ({MERGE_LOAN_UP
 UPDATE_COUNTS_BY_HOUR_SQL = """SELECT date_trunc('hour', event_time) AS window_start, op, status,
        COUNT(DISTINCT update_id) AS events, COUNT(DISTINCT loan_id) AS loans
 FROM loan_updates GROUP BY 1, 2, 3"""
+
+EXPOSURE_MOVEMENT_SQL = f"""WITH before AS ({LATEST_LOAN_VERSION_SQL}), after AS ({MERGE_LOAN_UPDATES_SQL}),
+j AS (
+  SELECT CASE WHEN a.loan_id IS NULL THEN 'deleted' WHEN b.loan_id IS NULL THEN 'created'
+              WHEN (CASE WHEN isnan(b.exposure_at_default) THEN NULL ELSE b.exposure_at_default END)
+                   IS NOT DISTINCT FROM (CASE WHEN isnan(a.exposure_at_default) THEN NULL ELSE a.exposure_at_default END)
+              THEN 'unchanged' ELSE 'changed' END AS movement,
+         CASE WHEN isnan(b.exposure_at_default) THEN NULL ELSE b.exposure_at_default END AS ead_b,
+         CASE WHEN isnan(a.exposure_at_default) THEN NULL ELSE a.exposure_at_default END AS ead_a
+  FROM before b FULL OUTER JOIN after a ON b.loan_id = a.loan_id
+)
+SELECT movement, COUNT(*) AS loans, {rounded_sum('ead_b')} AS ead_before, {rounded_sum('ead_a')} AS ead_after
+FROM j GROUP BY movement"""

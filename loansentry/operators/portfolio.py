@@ -206,3 +206,28 @@ def exposure_by_currency(loans: DataFrame) -> DataFrame:
         rounded_sum("exposure_at_default", 2).alias("total_ead"),
         F.coalesce(F.col("currency").isin(*schemas.APPROVED_CURRENCIES), F.lit(False)).alias("approved"),
     )
+
+
+PD_BANDS = ["missing", "out_of_range", "<0.1%", "0.1-1%", "1-5%", "5-20%", "20%+"]
+
+
+def pd_band(pd: Column) -> Column:
+    """The PD band of a score: missing, out_of_range, or one of five bands from <0.1% to 20%+."""
+    return (
+        F.when(pd.isNull(), F.lit("missing"))
+        .when((pd < 0) | (pd > 1), F.lit("out_of_range"))
+        .when(pd < 0.001, F.lit("<0.1%"))
+        .when(pd < 0.01, F.lit("0.1-1%"))
+        .when(pd < 0.05, F.lit("1-5%"))
+        .when(pd < 0.2, F.lit("5-20%"))
+        .otherwise(F.lit("20%+"))
+    )
+
+
+def pd_band_distribution(loans: DataFrame) -> DataFrame:
+    """Loans, amount and mean PD per (rating, PD band), all statuses: scores that disagree with their grade."""
+    return loans.groupBy("risk_rating", pd_band(F.col("pd_score")).alias("pd_band")).agg(
+        F.count(F.lit(1)).alias("loan_count"),
+        rounded_sum("loan_amount", 2).alias("total_exposure"),
+        rounded_mean("pd_score", 4).alias("avg_pd"),
+    )

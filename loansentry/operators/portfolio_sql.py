@@ -105,3 +105,11 @@ SELECT currency, COUNT(*) AS loan_count,
        {rounded_sum('exposure_at_default')} AS total_ead,
        COALESCE(currency IN ({sql_list(schemas.APPROVED_CURRENCIES)}), FALSE) AS approved
 FROM loans GROUP BY currency"""
+
+PD_BAND_DISTRIBUTION_SQL = f"""WITH {_LOANS}
+SELECT risk_rating,
+       CASE WHEN pd_score IS NULL THEN 'missing' WHEN pd_score < 0 OR pd_score > 1 THEN 'out_of_range'
+            WHEN pd_score < 0.001 THEN '<0.1%' WHEN pd_score < 0.01 THEN '0.1-1%' WHEN pd_score < 0.05 THEN '1-5%'
+            WHEN pd_score < 0.2 THEN '5-20%' ELSE '20%+' END AS pd_band,
+       COUNT(*) AS loan_count, {rounded_sum('loan_amount')} AS total_exposure, {rounded_mean('pd_score', 4)} AS avg_pd
+FROM loans GROUP BY 1, 2"""

@@ -43,13 +43,16 @@ def business_views(loans: DataFrame, results: DataFrame) -> dict[str, DataFrame]
     }
 
 
-def register_views(spark: SparkSession, loans: DataFrame, results: DataFrame) -> DataFrame:
+def register_views(
+    spark: SparkSession, loans: DataFrame, results: DataFrame, count_rows: bool = True
+) -> DataFrame | None:
     """Register the four business views by name (replacing earlier ones); rows each gives now."""
     counts = []
     for name, view in business_views(loans, results).items():
         view.createOrReplaceTempView(name)
-        counts.append((name, spark.table(name).count()))
-    return spark.createDataFrame(counts, "view_name string, row_count bigint")
+        if count_rows:
+            counts.append((name, spark.table(name).count()))
+    return spark.createDataFrame(counts, "view_name string, row_count bigint") if count_rows else None
 
 
 def load_views(spark: SparkSession, names: Sequence[str] = VIEW_NAMES) -> DataFrame:
@@ -126,7 +129,7 @@ def run_quality(
     run_rows = spark.read.parquet(staged)
     store.append_results(run_rows.drop("position"))
     logged = store.history()
-    register_views(spark, snapshot, logged)
+    register_views(spark, snapshot, logged, count_rows=False)
     export_bundle(spark, dashboard_exports(snapshot, logged), f"{work_folder.rstrip('/')}/exports")
     write_report_datasets(spark, report_datasets(snapshot, run_rows), f"{work_folder.rstrip('/')}/report")
     return logged.where(F.col("run_id") == run_id)

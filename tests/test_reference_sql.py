@@ -76,6 +76,8 @@ CASES = {
     "stream_merge_loan_updates": (jobs.stream_merge_loan_updates, changefeed_sql.MERGE_LOAN_UPDATES_SQL),
     "stream_update_counts_by_hour": (jobs.stream_update_counts_by_hour, changefeed_sql.UPDATE_COUNTS_BY_HOUR_SQL),
     "stream_load_quality_by_hour": (jobs.stream_load_quality_by_hour, storage_sql.LOAD_QUALITY_BY_HOUR_SQL),
+    "pd_band_distribution": (jobs.pd_band_distribution, portfolio_sql.PD_BAND_DISTRIBUTION_SQL),
+    "exposure_movement": (jobs.exposure_movement, changefeed_sql.EXPOSURE_MOVEMENT_SQL),
 }
 
 
