@@ -57,7 +57,12 @@ def risk_tier_summary(loans: DataFrame) -> DataFrame:
             round_half_up(exact_mean(_expected_loss(), PRODUCT_SCALE), 2).alias("avg_expected_loss"),
         )
     )
-    return out.orderBy(F.desc_nulls_last("avg_pd"), F.asc_nulls_first("risk_rating"))
+    return out.orderBy(*risk_tier_order())
+
+
+def risk_tier_order() -> list[Column]:
+    """Highest mean PD first, nulls last, then rating."""
+    return [F.desc_nulls_last("avg_pd"), F.asc_nulls_first("risk_rating")]
 
 
 def sector_exposure(loans: DataFrame) -> DataFrame:
@@ -97,7 +102,12 @@ def daily_portfolio(loans: DataFrame) -> DataFrame:
         rounded_mean("pd_score", 4).alias("avg_pd"),
         F.count_if(_defaulted()).alias("defaults"),
     )
-    return out.orderBy(F.asc_nulls_first("snapshot_date"))
+    return out.orderBy(*daily_order())
+
+
+def daily_order() -> list[Column]:
+    """Oldest origination day first, the null day before all others."""
+    return [F.asc_nulls_first("snapshot_date")]
 
 
 def recent_daily_portfolio(daily: DataFrame, days: int = 10) -> DataFrame:

@@ -3,7 +3,7 @@
 Plan shape, for any number of rules over a loan table:
 
 1. Row rules (every kind but `unique`): one aggregate of `count_if`s over one
-   scan, partial per partition, unpivoted to one row per rule with `inline`.
+   scan, partial per partition, unpivoted to one row per rule with `stack`.
    A global aggregate yields a row even on empty input, so an empty table gives
    a PASS row per rule.
 2. Uniqueness: `groupBy(key).count()` over the key column alone; the
@@ -12,14 +12,14 @@ Plan shape, for any number of rules over a loan table:
    smallest few per group (a per-partition group limit runs before the
    shuffle), collected into a sorted array.
 
-The branches are unioned and folded per (group, rule) by a tiny aggregate, so
-there is no join. With `group_cols`, every branch is keyed by the group as
-well and the suite runs once per group in the same plan.
+The branches are unioned and folded per (group, rule) by a tiny aggregate and
+graded against a per-rule settings table (one row per rule, broadcast). With
+`group_cols`, every branch is keyed by the group as well and the suite runs
+once per group in the same plan.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -38,19 +38,6 @@ _BRANCH_SCHEMA = (
 )
 
 
-def _message(template: str, failed: Column, offenders: Column) -> Column:
-    """Compile a '{n} ... [{values}]' template into a concat expression."""
-    parts = []
-    for piece in re.split(r"(\{n\}|\{values\})", template):
-        if piece == "{n}":
-            parts.append(failed.cast(T.StringType()))
-        elif piece == "{values}":
-            parts.append(F.coalesce(quoted_list(offenders, OFFENDER_CAP), F.lit("")))
-        elif piece:
-            parts.append(F.lit(piece))
-    return F.concat(*parts) if parts else F.lit("")
-
-
 def row_branch(loans: DataFrame, rules: Sequence[Rule], keys: list[str]) -> DataFrame | None:
     row_rules = [r for r in rules if r.is_row_rule]
     if not row_rules:
@@ -62,19 +49,20 @@ def row_branch(loans: DataFrame, rules: Sequence[Rule], keys: list[str]) -> Data
         aggs.append(checked.alias(f"c{i}"))
         aggs.append(F.count_if(rule.failure()).alias(f"f{i}"))
     counted = loans.groupBy(*keys).agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(rule.position).alias("position"),
-            F.lit(rule.check_name).alias("check_name"),
-            F.lit(rule.column).alias("column_name"),
-            F.lit(rule.scope() is not None).alias("scoped"),
-            F.col(f"c{i}").cast("bigint").alias("checked"),
-            F.col(f"f{i}").cast("bigint").alias("failed"),
-            F.lit(None).cast("array<string>").alias("offenders"),
-        )
+    # Unpivot to one row per rule with a single stack() expression.
+    entries = ", ".join(
+        f"{rule.position}, {_sql_text(rule.check_name)}, {_sql_text(rule.column)}, "
+        f"{'true' if rule.scope() is not None else 'false'}, CAST(c{i} AS BIGINT), CAST(f{i} AS BIGINT)"
         for i, rule in enumerate(row_rules)
-    ]
-    return counted.select(*keys, F.inline(F.array(*entries)))
+    )
+    stacked = F.expr(
+        f"stack({len(row_rules)}, {entries}) AS (position, check_name, column_name, scoped, checked, failed)"
+    )
+    return counted.select(*keys, stacked).withColumn("offenders", F.lit(None).cast("array<string>"))
+
+
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def unique_counts(loans: DataFrame, rule: Rule, keys: list[str]) -> DataFrame:
@@ -168,24 +156,46 @@ def count_rules(
     return fold_branches(branches, keys)
 
 
+def _message_parts(template: str) -> tuple[str, str, bool, str]:
+    """Split a '{n} ... [{values}]' template into (before {n}, between, has {values}, after)."""
+    before, _, rest = template.partition("{n}")
+    mid, found, after = rest.partition("{values}")
+    return before, mid, bool(found), after
+
+
+def rule_settings(spark, rules: Sequence[Rule]) -> DataFrame:
+    """One row per rule: its position, grading thresholds and message parts."""
+    rows = []
+    for rule in rules:
+        before, mid, has_values, after = _message_parts(rule.fail_message)
+        rows.append(
+            (rule.position, float(rule.warn_rate), float(rule.fail_rate), before, mid, has_values, after, rule.pass_message)
+        )
+    return spark.createDataFrame(
+        rows,
+        "position int, _warn double, _fail double, _before string, _mid string, _has_values boolean, "
+        "_after string, _pass string",
+    )
+
+
 def grade_counts(counts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Add rate, status, failure_rate and details to rule counts, per each rule's settings."""
-    by_pos = {rule.position: rule for rule in rules}
+    """Add rate, status, failure_rate and details to rule counts, per each rule's settings.
+
+    The settings table has one row per rule, so broadcasting it is bounded by
+    the size of the suite.
+    """
+    settings = F.broadcast(rule_settings(counts.sparkSession, rules))
+    joined = counts.join(settings, "position")
     rate = F.coalesce(F.try_divide(F.col("failed").cast("double"), F.col("checked")), F.lit(0.0))
-    warn = fail = details = None
-    for position, rule in by_pos.items():
-        cond = F.col("position") == position
-        msg = F.when(
-            F.col("failed") > 0, _message(rule.fail_message, F.col("failed"), F.col("offenders"))
-        ).otherwise(F.lit(rule.pass_message))
-        warn = F.when(cond, F.lit(rule.warn_rate)) if warn is None else warn.when(cond, F.lit(rule.warn_rate))
-        fail = F.when(cond, F.lit(rule.fail_rate)) if fail is None else fail.when(cond, F.lit(rule.fail_rate))
-        details = F.when(cond, msg) if details is None else details.when(cond, msg)
-    return counts.select(
-        "*",
-        grade(rate, warn, fail).alias("status"),
+    listed = F.when(F.col("_has_values"), F.coalesce(quoted_list("offenders", OFFENDER_CAP), F.lit(""))).otherwise(
+        F.lit("")
+    )
+    failing = F.concat(F.col("_before"), F.col("failed").cast("string"), F.col("_mid"), listed, F.col("_after"))
+    return joined.select(
+        *counts.columns,
+        grade(rate, F.col("_warn"), F.col("_fail")).alias("status"),
         rounded_ratio("failed", "checked", 6).alias("failure_rate"),
-        details.alias("details"),
+        F.when(F.col("failed") > 0, failing).otherwise(F.col("_pass")).alias("details"),
     )
 
 

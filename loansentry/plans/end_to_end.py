@@ -115,21 +115,58 @@ def run_quality(
     run_id: str,
     checked_at,
 ) -> DataFrame:
-    """Load, check, log, publish. Returns the rows this run holds in the history."""
-    store = LoanStore(spark, f"{work_folder.rstrip('/')}/store")
+    """Load, check, log, publish. Returns the rows this run holds in the history.
+
+    Each small result (the run's results and the three loan views) is computed
+    once from the stored snapshot and written; the views, the exports and the
+    report datasets then read those stored copies, re-sorted at each sink.
+    """
+    root = work_folder.rstrip("/")
+    store = LoanStore(spark, f"{root}/store")
     store.create_tables()
     if earlier_history is not None:
         store.import_history(earlier_history)
     store.reload(loans)
     snapshot = store.snapshot()
+    scanned = scan_loans(snapshot)
     # The suite's position column orders the report table; the log stores the rest.
-    results = run_suite(scan_loans(snapshot), run_id, checked_at, DEFAULT_SUITE, keep_position=True)
-    staged = f"{work_folder.rstrip('/')}/staged_run"
-    results.write.mode("overwrite").parquet(staged)
-    run_rows = spark.read.parquet(staged)
+    results = run_suite(scanned, run_id, checked_at, DEFAULT_SUITE, keep_position=True)
+    results.write.mode("overwrite").parquet(f"{root}/staged_run")
+    run_rows = spark.read.parquet(f"{root}/staged_run")
     store.append_results(run_rows.drop("position"))
     logged = store.history()
-    register_views(spark, snapshot, logged, count_rows=False)
-    export_bundle(spark, dashboard_exports(snapshot, logged), f"{work_folder.rstrip('/')}/exports")
-    write_report_datasets(spark, report_datasets(snapshot, run_rows), f"{work_folder.rstrip('/')}/report")
+    computed = {
+        "risk_tier_summary": portfolio.risk_tier_summary(scanned),
+        "sector_exposure": portfolio.sector_exposure(scanned),
+        "daily_portfolio": portfolio.daily_portfolio(scanned),
+    }
+    stored = {}
+    for name, df in computed.items():
+        df.write.mode("overwrite").parquet(f"{root}/report/{name}")
+        stored[name] = spark.read.parquet(f"{root}/report/{name}")
+    tiers = stored["risk_tier_summary"].orderBy(*portfolio.risk_tier_order())
+    daily = stored["daily_portfolio"].orderBy(*portfolio.daily_order())
+    views = {
+        "v_risk_tier_summary": tiers,
+        "v_sector_exposure": stored["sector_exposure"],
+        "v_daily_portfolio": daily,
+        "v_dq_health": history.dq_health(logged),
+    }
+    for name, view in views.items():
+        view.createOrReplaceTempView(name)
+    exports = {
+        "dq_summary": history.dq_summary_export(logged),
+        "risk_tier_summary": tiers,
+        "sector_exposure": stored["sector_exposure"],
+        "daily_portfolio": daily,
+        "dq_trend": history.dq_trend(logged),
+    }
+    export_bundle(spark, exports, f"{root}/exports")
+    page = {
+        "scorecard": history.dq_scorecard(run_rows),
+        "check_results": results_table(run_rows),
+        "recent_daily_portfolio": portfolio.recent_daily_portfolio(stored["daily_portfolio"]),
+    }
+    for name, df in page.items():
+        df.write.mode("overwrite").parquet(f"{root}/report/{name}")
     return logged.where(F.col("run_id") == run_id)
