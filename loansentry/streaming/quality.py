@@ -2,10 +2,10 @@
 
 * `start_check_suite`: the full check suite, exact, including the duplicate
   count and the offender lists. Each micro-batch adds its partial results
-  (row-rule counts, row counts per loan_id, distinct offending codes) as its
-  own batch partition; the current results fold all partials with the same
-  branch functions the batch suite uses, so the final answer equals the suite
-  over the whole table.
+  (row-rule counts, distinct offending codes) as its own batch partition, and a
+  deduplicating stream counts first-seen loan_ids; the current results fold
+  these few rows per batch with the branch functions the batch suite uses, so
+  the final answer equals the suite over the whole table.
 * `start_daily_portfolio`: the daily origination portfolio as a stateful
   streaming aggregation (one state row per day; late days are never dropped).
 * `start_load_quality`: rows, failing rows and rows with missing critical
@@ -36,8 +36,6 @@ from loansentry.operators.suite import (
     offender_values,
     row_branch,
     shape_results,
-    unique_branch_from_counts,
-    unique_counts,
 )
 from loansentry.sources.tables import scan_loans
 from loansentry.streaming.sources import read_batches, write_batch
@@ -52,9 +50,6 @@ _COUNTS = T.StructType(
         T.StructField("failed", T.LongType()),
     ]
 )
-_KEYS = T.StructType(
-    [T.StructField("position", T.IntegerType()), T.StructField("_value", T.StringType()), T.StructField("_n", T.LongType())]
-)
 _VALUES = T.StructType([T.StructField("position", T.IntegerType()), T.StructField("_value", T.StringType())])
 
 
@@ -62,73 +57,122 @@ def _paths(folder: str) -> dict[str, str]:
     root = folder.rstrip("/")
     return {
         "counts": f"{root}/partials/counts",
-        "keys": f"{root}/partials/keys",
+        "new_keys": f"{root}/partials/new_keys",
         "values": f"{root}/partials/values",
         "results": f"{root}/results",
         "checkpoint": f"{root}/checkpoint",
+        "checkpoint_keys": f"{root}/checkpoint_keys",
     }
 
 
-def _partials(batch: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame | None, list[DataFrame], list[DataFrame]]:
+def _batch_partials(batch: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, list[DataFrame]]:
+    """Additive counts of one batch, and its distinct offending codes per allowed-values rule.
+
+    A uniqueness rule contributes its rows as both checked and failed; the key
+    stream subtracts one failure per first-seen key, so the sum is rows minus
+    distinct keys.
+    """
     scanned = scan_loans(batch)
-    counts = row_branch(scanned, rules, [])
-    keys, values = [], []
-    for rule in rules:
-        if rule.kind == "unique":
-            per = unique_counts(scanned, rule, [])
-            keys.append(per.select(F.lit(rule.position).alias("position"), F.col("_value").cast("string"), "_n"))
-        elif rule.kind == "allowed_values":
-            off = offender_values(scanned, rule, [])
-            values.append(off.select(F.lit(rule.position).alias("position"), F.col("_value").cast("string")))
-    return counts, keys, values
+    parts = []
+    row = row_branch(scanned, rules, [])
+    if row is not None:
+        parts.append(row.drop("offenders"))
+    unique = [r for r in rules if r.kind == "unique"]
+    if unique:
+        n = F.count(F.lit(1)).cast("bigint")
+        rows = scanned.agg(n.alias("n"))
+        parts += [
+            rows.select(
+                F.lit(rule.position).alias("position"),
+                F.lit(rule.check_name).alias("check_name"),
+                F.lit(rule.column).alias("column_name"),
+                F.lit(False).alias("scoped"),
+                F.col("n").alias("checked"),
+                F.col("n").alias("failed"),
+            )
+            for rule in unique
+        ]
+    values = [
+        offender_values(scanned, rule, []).select(F.lit(rule.position).alias("position"), F.col("_value").cast("string"))
+        for rule in rules
+        if rule.kind == "allowed_values"
+    ]
+    return reduce(DataFrame.unionByName, parts), values
 
 
 def suite_from_partials(
     spark: SparkSession, folder: str, run_id: str, checked_at, rules: Sequence[Rule] = DEFAULT_SUITE
 ) -> DataFrame:
-    """The suite's results over every batch processed so far."""
+    """The suite's results over every batch processed so far (the partials are a few rows per batch)."""
     paths = _paths(folder)
     counts = read_batches(spark, paths["counts"], _COUNTS).drop("batch_id")
-    keys = read_batches(spark, paths["keys"], _KEYS)
+    new_keys = read_batches(spark, paths["new_keys"], _COUNTS).drop("batch_id")
     values = read_batches(spark, paths["values"], _VALUES)
-    branches = [counts.withColumn("offenders", F.lit(None).cast("array<string>"))]
+    branches = [counts.unionByName(new_keys).withColumn("offenders", F.lit(None).cast("array<string>"))]
     for rule in rules:
-        if rule.kind == "unique":
-            per = keys.where(F.col("position") == rule.position).select("_value", "_n")
-            branches.append(unique_branch_from_counts(per, rule, []))
-        elif rule.kind == "allowed_values":
+        if rule.kind == "allowed_values":
             off = values.where(F.col("position") == rule.position).select("_value")
             branches.append(offender_branch_from_values(off, rule, []))
     graded = grade_counts(fold_branches(branches, []), list(rules))
     return shape_results(graded, run_id, checked_at)
 
 
+def write_current_results(
+    spark: SparkSession, folder: str, run_id: str, checked_at, rules: Sequence[Rule] = DEFAULT_SUITE
+) -> None:
+    suite_from_partials(spark, folder, run_id, checked_at, rules).write.mode("overwrite").parquet(
+        _paths(folder)["results"]
+    )
+
+
 def start_check_suite(
     loan_stream: DataFrame, folder: str, run_id: str, checked_at, rules: Sequence[Rule] = DEFAULT_SUITE
-) -> StreamingQuery:
-    """Start the streaming suite; after each batch the current results are rewritten."""
+) -> list[StreamingQuery]:
+    """Start the streaming suite: a partials query and, per uniqueness rule, a first-seen-key query.
+
+    Distinct keys are tracked by Spark's streaming deduplication state (one
+    entry per key ever seen), so each batch costs work proportional to the
+    batch, not to everything seen before. After each partials batch the
+    current results are rewritten; call `write_current_results` once both
+    queries have caught up for the final table.
+    """
     paths = _paths(folder)
     rules = list(rules)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        counts, keys, values = _partials(batch, rules)
-        if counts is not None:
-            write_batch(counts.drop("offenders"), paths["counts"], batch_id)
-        if keys:
-            write_batch(reduce(DataFrame.unionByName, keys), paths["keys"], batch_id)
+        counts, values = _batch_partials(batch, rules)
+        write_batch(counts, paths["counts"], batch_id)
         if values:
             write_batch(reduce(DataFrame.unionByName, values), paths["values"], batch_id)
-        spark = batch.sparkSession
-        suite_from_partials(spark, folder, run_id, checked_at, rules).write.mode("overwrite").parquet(
-            paths["results"]
-        )
+        write_current_results(batch.sparkSession, folder, run_id, checked_at, rules)
 
-    return (
+    queries = [
         loan_stream.writeStream.foreachBatch(process)
         .option("checkpointLocation", paths["checkpoint"])
         .trigger(availableNow=True)
         .start()
-    )
+    ]
+    for rule in (r for r in rules if r.kind == "unique"):
+
+        def first_seen(batch: DataFrame, batch_id: int, rule=rule) -> None:
+            found = batch.agg(F.count(F.lit(1)).cast("bigint").alias("n")).select(
+                F.lit(rule.position).alias("position"),
+                F.lit(rule.check_name).alias("check_name"),
+                F.lit(rule.column).alias("column_name"),
+                F.lit(False).alias("scoped"),
+                F.lit(0).cast("bigint").alias("checked"),
+                (-F.col("n")).alias("failed"),
+            )
+            write_batch(found, paths["new_keys"], batch_id * 1000 + rule.position)
+
+        keys = loan_stream.select(F.col(rule.column).alias("_key")).dropDuplicates(["_key"])
+        queries.append(
+            keys.writeStream.foreachBatch(first_seen)
+            .option("checkpointLocation", f"{paths['checkpoint_keys']}_{rule.position}")
+            .trigger(availableNow=True)
+            .start()
+        )
+    return queries
 
 
 def current_results(spark: SparkSession, folder: str) -> DataFrame:

@@ -123,11 +123,18 @@ def test_stream_suite_restarts_without_double_counting(spark, scratch, stop_afte
     files = _split_files(spark, loans, f"{scratch}/staging", 4, "raw_loans")
     _deliver(files[:stop_after], inbox)  # the rest arrive after the restart
     state = f"{scratch}/state"
-    run_available(stream_quality.start_check_suite(file_stream(spark, inbox, schemas.RAW_LOANS, "raw_loans-*"), state, "S0000001", AT))
+
+    def run_streams():
+        for query in stream_quality.start_check_suite(
+            file_stream(spark, inbox, schemas.RAW_LOANS, "raw_loans-*"), state, "S0000001", AT
+        ):
+            run_available(query)
+        stream_quality.write_current_results(spark, state, "S0000001", AT)
+
+    run_streams()
     _deliver(files[stop_after:], inbox)
-    run_available(stream_quality.start_check_suite(file_stream(spark, inbox, schemas.RAW_LOANS, "raw_loans-*"), state, "S0000001", AT))
-    # replaying the last batch (as after a crash before its commit) must not change the answer
-    run_available(stream_quality.start_check_suite(file_stream(spark, inbox, schemas.RAW_LOANS, "raw_loans-*"), state, "S0000001", AT))
+    run_streams()
+    run_streams()  # a restart with nothing new must not change the answer
     streamed = sorted(stream_quality.current_results(spark, state).collect())
     assert streamed == sorted(run_suite(scan_loans(loans), "S0000001", AT).collect())
 
