@@ -4,8 +4,8 @@
   (last event, last DELETE, latest setter of each value column) is a stateful
   streaming aggregation; its aggregates ignore arrival order and repeated
   copies, so late and redelivered events land where their event time puts
-  them. After each batch the merged table is rebuilt from the snapshot and the
-  state and equals the batch merge over all events seen.
+  them. Each batch rewrites only the loan_id buckets it touched, and the table
+  equals the batch merge over all events seen.
 * `start_update_counts`: hourly event-time counts by operation and new status,
   late events included, redelivered copies once (streaming deduplication on
   update_id, then aggregation), and distinct loans per hour from a second
@@ -30,16 +30,53 @@ def _hour(c: str) -> F.Column:
     return F.date_trunc("hour", F.col(c)).cast(T.TimestampNTZType())
 
 
-def start_merge(loans: DataFrame, update_stream: DataFrame, folder: str) -> StreamingQuery:
-    """Apply the change feed to `loans` continuously; the merged table is `<folder>/current`."""
+MERGED_BUCKETS = 64
+
+
+def _bucket(c: str, buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(c)), F.lit(buckets)).cast("int")
+
+
+def start_merge(loans: DataFrame, update_stream: DataFrame, folder: str, buckets: int = MERGED_BUCKETS) -> StreamingQuery:
+    """Apply the change feed to `loans` continuously; the merged table is `<folder>/current`.
+
+    The per-loan event state is a stateful aggregation in update mode, so each
+    batch hands over only the loans its events touched. The merged table is
+    partitioned by a hash bucket of loan_id; a batch recomputes its touched
+    loans from the snapshot and their state and rewrites only the buckets they
+    fall in. A touched loan's row depends only on the snapshot and its state,
+    so replaying a batch after a failure writes the same rows again.
+    """
     root = folder.rstrip("/")
+    current = f"{root}/current"
+    staged = f"{root}/staged"
+    spark = loans.sparkSession
     state = loan_event_state(update_stream)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        merge_with_state(loans, batch).write.mode("overwrite").parquet(f"{root}/current")
+        if not _table_exists(spark, current):
+            initial = merge_with_state(loans, batch.limit(0)).withColumn("_bucket", _bucket("loan_id", buckets))
+            initial.write.mode("overwrite").partitionBy("_bucket").parquet(current)
+        # The batch's state rows are read three times below; keep them instead of recomputing.
+        touched = batch.withColumn("_bucket", _bucket("loan_id", buckets)).persist()
+        keys = touched.select("loan_id", "_bucket")
+        base = loans.join(keys.select("loan_id"), "loan_id", "left_semi")
+        fresh = merge_with_state(base, touched.drop("_bucket")).withColumn("_bucket", _bucket("loan_id", buckets))
+        kept = spark.read.parquet(current).join(F.broadcast(keys.select("_bucket").distinct()), "_bucket", "left_semi")
+        kept = kept.join(keys.select("loan_id"), "loan_id", "left_anti")
+        # Stage first: a table cannot be overwritten while it is being read.
+        kept.unionByName(fresh).write.mode("overwrite").partitionBy("_bucket").parquet(staged)
+        (
+            spark.read.parquet(staged)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("_bucket")
+            .parquet(current)
+        )
+        touched.unpersist()
 
     return (
-        state.writeStream.outputMode("complete")
+        state.writeStream.outputMode("update")
         .foreachBatch(process)
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
@@ -47,6 +84,21 @@ def start_merge(loans: DataFrame, update_stream: DataFrame, folder: str) -> Stre
     )
 
 
+def merged_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The merged loan table as last written by `start_merge`."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/current").drop("_bucket")
+
+
+def _table_exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path)
+        return True
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return False
+        raise
+
+
 def start_update_counts(update_stream: DataFrame, folder: str) -> list[StreamingQuery]:
     """Start the hourly event and distinct-loan counts; read them with `update_counts`."""
     root = folder.rstrip("/")

@@ -151,7 +151,7 @@ def test_stream_daily_portfolio_and_merge_match_batch(spark, scratch):
     assert sorted(map(str, daily.collect())) == sorted(map(str, portfolio.daily_portfolio(scan_loans(loans)).collect()))
     upd_stream = file_stream(spark, inbox, schemas.LOAN_UPDATES, "loan_updates-*")
     run_available(stream_changefeed.start_merge(loans, upd_stream, f"{scratch}/merge"))
-    merged = stream_quality.current_table(spark, f"{scratch}/merge")
+    merged = stream_changefeed.merged_table(spark, f"{scratch}/merge")
     assert sorted(map(str, merged.collect())) == sorted(map(str, changefeed.merge_loan_updates(loans, updates).collect()))
 
 
