@@ -28,6 +28,7 @@ from loansentry.plans import end_to_end
 from loansentry.sources.export import export_bundle
 from loansentry.sources.tables import (
     LoanStore,
+    missing_columns,
     read_loan_files,
     read_loans,
     read_results,
@@ -351,6 +352,11 @@ def dedupe_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def create_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ensure the snapshot and history tables exist; the delivered tables must carry the declared columns."""
+    for name, schema in (("raw_loans", schemas.RAW_LOANS), ("dq_results", schemas.DQ_RESULTS)):
+        absent = missing_columns(spark, table_path(tables_dir, name), schema)
+        if absent:
+            raise ValueError(f"{name} lacks column(s): {', '.join(absent)}")
     return LoanStore(spark, job_folder(spark, tables_dir, "store")).create_tables()
 
 

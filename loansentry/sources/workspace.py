@@ -16,6 +16,9 @@ import re
 from pyspark.sql import SparkSession
 
 NAMESPACE = "loansentry"
+# Version of the layout of written tables and streaming state; a new layout gets
+# new folders, so progress written in an older layout is never misread.
+LAYOUT_VERSION = "layout-1"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -40,4 +43,4 @@ def input_slug(tables_dir: str) -> str:
 
 def job_folder(spark: SparkSession, tables_dir: str, name: str) -> str:
     """Folder for the tables one job writes over one input folder."""
-    return f"{shared_root(spark)}/{NAMESPACE}/{input_slug(tables_dir)}/{name}"
+    return f"{shared_root(spark)}/{NAMESPACE}/{LAYOUT_VERSION}/{input_slug(tables_dir)}/{name}"
