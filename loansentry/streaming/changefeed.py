@@ -53,26 +53,29 @@ def start_merge(loans: DataFrame, update_stream: DataFrame, folder: str, buckets
     spark = loans.sparkSession
     state = loan_event_state(update_stream)
 
+    def write_buckets(rows: DataFrame, path: str, dynamic: bool) -> None:
+        writer = rows.repartition("_bucket").write.mode("overwrite")
+        if dynamic:
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("_bucket").parquet(path)
+
     def process(batch: DataFrame, batch_id: int) -> None:
         if not _table_exists(spark, current):
-            initial = merge_with_state(loans, batch.limit(0)).withColumn("_bucket", _bucket("loan_id", buckets))
-            initial.write.mode("overwrite").partitionBy("_bucket").parquet(current)
+            # First batch: the whole merge at once.
+            full = merge_with_state(loans, batch).withColumn("_bucket", _bucket("loan_id", buckets))
+            write_buckets(full, current, dynamic=False)
+            return
         # The batch's state rows are read three times below; keep them instead of recomputing.
         touched = batch.withColumn("_bucket", _bucket("loan_id", buckets)).persist()
         keys = touched.select("loan_id", "_bucket")
         base = loans.join(keys.select("loan_id"), "loan_id", "left_semi")
         fresh = merge_with_state(base, touched.drop("_bucket")).withColumn("_bucket", _bucket("loan_id", buckets))
+        # At most `buckets` rows: broadcasting the touched bucket ids is bounded.
         kept = spark.read.parquet(current).join(F.broadcast(keys.select("_bucket").distinct()), "_bucket", "left_semi")
         kept = kept.join(keys.select("loan_id"), "loan_id", "left_anti")
         # Stage first: a table cannot be overwritten while it is being read.
-        kept.unionByName(fresh).write.mode("overwrite").partitionBy("_bucket").parquet(staged)
-        (
-            spark.read.parquet(staged)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_bucket")
-            .parquet(current)
-        )
+        write_buckets(kept.unionByName(fresh), staged, dynamic=False)
+        write_buckets(spark.read.parquet(staged), current, dynamic=True)
         touched.unpersist()
 
     return (
