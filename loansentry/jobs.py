@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from loansentry import schemas
 from loansentry.functions import iso_date
 from loansentry.operators import approx, changefeed, history, portfolio, profile, quarantine, sampling, synthetic
-from loansentry.operators.configured import run_configured_suite, rules_from_config, validate_rule_config
+from loansentry.operators.configured import run_configured_suite, validate_rule_config
 from loansentry.operators.rules import DEFAULT_SUITE, rules_for
 from loansentry.operators.suite import run_suite
 from loansentry.plans import end_to_end
