@@ -537,3 +537,11 @@ def pd_band_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def exposure_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changefeed.exposure_movement(read_loans(spark, tables_dir), read_updates(spark, tables_dir))
+
+
+def customer_rating_dispersion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return portfolio.customer_rating_dispersion(_loans(spark, tables_dir))
+
+
+def status_migration_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return changefeed.status_migration_matrix(read_loans(spark, tables_dir), read_updates(spark, tables_dir))

@@ -214,3 +214,16 @@ def exposure_movement(loans: DataFrame, updates: DataFrame) -> DataFrame:
             round_half_up(exact_sum("_after"), 2).alias("ead_after"),
         )
     )
+
+
+def status_migration_matrix(loans: DataFrame, updates: DataFrame) -> DataFrame:
+    """Loans by (status before the feed, status after), for loans in both, with final exposure."""
+    before = latest_loan_version(loans).select("loan_id", F.col("status").alias("from_status"))
+    after = merge_loan_updates(loans, updates).select(
+        "loan_id", F.col("status").alias("to_status"), "exposure_at_default"
+    )
+    return (
+        before.join(after, "loan_id")
+        .groupBy("from_status", "to_status")
+        .agg(F.count(F.lit(1)).alias("loans"), round_half_up(exact_sum("exposure_at_default"), 2).alias("exposure"))
+    )

@@ -120,3 +120,9 @@ j AS (
 )
 SELECT movement, COUNT(*) AS loans, {rounded_sum('ead_b')} AS ead_before, {rounded_sum('ead_a')} AS ead_after
 FROM j GROUP BY movement"""
+
+STATUS_MIGRATION_MATRIX_SQL = f"""WITH before AS ({LATEST_LOAN_VERSION_SQL}), after AS ({MERGE_LOAN_UPDATES_SQL})
+SELECT b.status AS from_status, a.status AS to_status, COUNT(*) AS loans,
+       {rounded_sum('a.exposure_at_default')} AS exposure
+FROM before b JOIN after a ON b.loan_id = a.loan_id
+GROUP BY 1, 2"""

@@ -241,3 +241,29 @@ def pd_band_distribution(loans: DataFrame) -> DataFrame:
         rounded_sum("loan_amount", 2).alias("total_exposure"),
         rounded_mean("pd_score", 4).alias("avg_pd"),
     )
+
+
+def customer_rating_dispersion(loans: DataFrame) -> DataFrame:
+    """Borrowers whose loans carry more than one known risk rating, best and worst grade.
+
+    A borrower is usually graded once; loans of one customer_id with different
+    ratings point at stale or mis-keyed grades. Only non-null customer ids and
+    ratings from the known scale count; ranks follow the scale, best first.
+    """
+    scale = F.array(*[F.lit(r) for r in schemas.RISK_RATINGS])
+    rank = F.array_position(scale, F.col("risk_rating")).cast("int")
+    known = F.col("customer_id").isNotNull() & F.col("risk_rating").isin(*schemas.RISK_RATINGS)
+    per = loans.where(known).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("loan_count"),
+        F.count_distinct("risk_rating").alias("ratings"),
+        F.min(rank).alias("_best"),
+        F.max(rank).alias("_worst"),
+    )
+    return per.where(F.col("ratings") > 1).select(
+        "customer_id",
+        "loan_count",
+        "ratings",
+        F.element_at(scale, F.col("_best")).alias("best_rating"),
+        F.element_at(scale, F.col("_worst")).alias("worst_rating"),
+        (F.col("_worst") - F.col("_best")).alias("notches"),
+    )

@@ -113,3 +113,15 @@ SELECT risk_rating,
             WHEN pd_score < 0.2 THEN '5-20%' ELSE '20%+' END AS pd_band,
        COUNT(*) AS loan_count, {rounded_sum('loan_amount')} AS total_exposure, {rounded_mean('pd_score', 4)} AS avg_pd
 FROM loans GROUP BY 1, 2"""
+
+CUSTOMER_RATING_DISPERSION_SQL = f"""WITH {_LOANS},
+r AS (
+  SELECT customer_id, risk_rating,
+         list_position([{sql_list(schemas.RISK_RATINGS)}], risk_rating) AS rk
+  FROM loans WHERE customer_id IS NOT NULL AND risk_rating IN ({sql_list(schemas.RISK_RATINGS)})
+)
+SELECT customer_id, COUNT(*) AS loan_count, COUNT(DISTINCT risk_rating) AS ratings,
+       [{sql_list(schemas.RISK_RATINGS)}][MIN(rk)] AS best_rating,
+       [{sql_list(schemas.RISK_RATINGS)}][MAX(rk)] AS worst_rating,
+       CAST(MAX(rk) - MIN(rk) AS INTEGER) AS notches
+FROM r GROUP BY customer_id HAVING COUNT(DISTINCT risk_rating) > 1"""

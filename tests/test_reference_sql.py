@@ -78,6 +78,8 @@ CASES = {
     "stream_load_quality_by_hour": (jobs.stream_load_quality_by_hour, storage_sql.LOAD_QUALITY_BY_HOUR_SQL),
     "pd_band_distribution": (jobs.pd_band_distribution, portfolio_sql.PD_BAND_DISTRIBUTION_SQL),
     "exposure_movement": (jobs.exposure_movement, changefeed_sql.EXPOSURE_MOVEMENT_SQL),
+    "customer_rating_dispersion": (jobs.customer_rating_dispersion, portfolio_sql.CUSTOMER_RATING_DISPERSION_SQL),
+    "status_migration_matrix": (jobs.status_migration_matrix, changefeed_sql.STATUS_MIGRATION_MATRIX_SQL),
 }
 
 
