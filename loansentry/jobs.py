@@ -141,8 +141,9 @@ def suite_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_merged_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_id, checked_at = run_stamp(spark)
-    merged = merge_loan_updates(spark, tables_dir).select(*schemas.LOAN_COLUMNS)
-    return run_suite(scan_loans(merged), run_id, checked_at, DEFAULT_SUITE)
+    merged = changefeed.merge_loan_updates(read_loans(spark, tables_dir), read_updates(spark, tables_dir))
+    stored = _write_and_read(merged, job_folder(spark, tables_dir, "check_merged_loans"))
+    return run_suite(scan_loans(stored.select(*schemas.LOAN_COLUMNS)), run_id, checked_at, DEFAULT_SUITE)
 
 
 def run_configured_suite_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,13 +160,13 @@ def validate_rule_config_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_bad_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    folder = job_folder(spark, tables_dir, "quarantine")
+    folder = job_folder(spark, tables_dir, "quarantine_bad_loans")
     bad, _ = quarantine.write_split(read_loans(spark, tables_dir), folder)
     return bad
 
 
 def clean_loan_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    folder = job_folder(spark, tables_dir, "quarantine")
+    folder = job_folder(spark, tables_dir, "clean_loan_snapshot")
     _, clean = quarantine.write_split(read_loans(spark, tables_dir), folder)
     return clean
 
@@ -210,12 +211,12 @@ def review_sample_by_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_loan_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     current = changefeed.latest_loan_version(read_loans(spark, tables_dir))
-    return _write_and_read(current, job_folder(spark, tables_dir, "current_loans"))
+    return _write_and_read(current, job_folder(spark, tables_dir, "latest_loan_version"))
 
 
 def dedupe_loan_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     deduped = changefeed.dedupe_updates(read_updates(spark, tables_dir))
-    return _write_and_read(deduped, job_folder(spark, tables_dir, "loan_updates_deduped"))
+    return _write_and_read(deduped, job_folder(spark, tables_dir, "dedupe_loan_updates"))
 
 
 def latest_update_per_loan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -224,7 +225,7 @@ def latest_update_per_loan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_loan_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     merged = changefeed.merge_loan_updates(read_loans(spark, tables_dir), read_updates(spark, tables_dir))
-    return _write_and_read(merged, job_folder(spark, tables_dir, "merged_loans"))
+    return _write_and_read(merged, job_folder(spark, tables_dir, "merge_loan_updates"))
 
 
 def rating_migration_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -357,18 +358,18 @@ def create_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
         absent = missing_columns(spark, table_path(tables_dir, name), schema)
         if absent:
             raise ValueError(f"{name} lacks column(s): {', '.join(absent)}")
-    return LoanStore(spark, job_folder(spark, tables_dir, "store")).create_tables()
+    return LoanStore(spark, job_folder(spark, tables_dir, "create_tables")).create_tables()
 
 
 def reload_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = LoanStore(spark, job_folder(spark, tables_dir, "store"))
+    store = LoanStore(spark, job_folder(spark, tables_dir, "reload_table"))
     store.create_tables()
     rows = store.reload(read_loans(spark, tables_dir))
     return spark.createDataFrame([(rows,)], "rows_loaded bigint")
 
 
 def load_loan_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = LoanStore(spark, job_folder(spark, tables_dir, "store"))
+    store = LoanStore(spark, job_folder(spark, tables_dir, "load_loan_snapshot"))
     store.create_tables()
     rows = store.reload(read_loan_files(spark, table_path(tables_dir, "raw_loans")))
     return spark.createDataFrame([(rows,)], "rows_loaded bigint")
