@@ -44,14 +44,17 @@ def with_reasons(loans: DataFrame, rules: Sequence[Rule] = DEFAULT_SUITE) -> Dat
             for c in schemas.LOAN_COLUMNS
         ],
     )
-    labels = [F.when(rule.failure(), F.lit(rule.label)) for rule in rules if rule.is_row_rule]
+    labels = [(rule.label, F.when(rule.failure(), F.lit(rule.label))) for rule in rules if rule.is_row_rule]
     tagged = scanned
     for rule in rules:
         if rule.kind == "unique":
             keys = repeated_keys(scanned, rule.column).withColumnRenamed("_repeated", f"_rep_{rule.position}")
             tagged = tagged.join(keys, tagged[rule.column].eqNullSafe(keys["_key"]), "left").drop("_key")
-            labels.append(F.when(F.col(f"_rep_{rule.position}"), F.lit(rule.label)))
-    reasons = F.array_sort(F.array_distinct(F.array_compact(F.array(*labels))))
+            labels.append((rule.label, F.when(F.col(f"_rep_{rule.position}"), F.lit(rule.label))))
+    # Labels are placed in sorted order and are distinct, so dropping the nulls
+    # (array_except, code-generated) leaves the sorted distinct reasons.
+    ordered = [expr for _, expr in sorted(labels, key=lambda item: item[0])]
+    reasons = F.array_except(F.array(*ordered), F.array(F.lit(None).cast("string")))
     return tagged.select(*[F.col(f"_raw.{c}").alias(c) for c in schemas.LOAN_COLUMNS], reasons.alias("reasons"))
 
 
