@@ -116,3 +116,14 @@ def test_quantiles_within_rank_bound(spark):
         for p, got in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(r - p * len(values)) for r in ranks) <= 0.01 * len(values) + 1
+
+
+def test_default_dirty_book_grades_as_designed(spark):
+    n = 2000
+    dirty = synthetic.generate_dirty_loans(spark, n, seed=42)
+    results = run_suite(scan_loans(dirty.select(*schemas.LOAN_COLUMNS)), "T0000001", "2027-01-01 00:00:00").collect()
+    grades = [r.status for r in results]
+    assert (grades.count("PASS"), grades.count("WARN"), grades.count("FAIL")) == (11, 6, 1)
+    by_check = {(r.check_name, r.column_name): r for r in results}
+    assert by_check[("RANGE_VALIDATION", "pd_score")].records_failed >= 20
+    assert by_check[("CROSS_FIELD_DEFAULT_PD", "pd_score")].status == "FAIL"
