@@ -166,3 +166,13 @@ def test_plans_stay_on_the_jvm(spark):
     suite_plan = jobs.run_check_suite(spark, folder)._jdf.queryExecution().executedPlan().toString()
     # one scan for the fused row rules, one for the key, one per offender list
     assert suite_plan.count("FileScan parquet") == 4
+
+
+def test_loading_files_without_a_declared_column_names_it(spark, scratch):
+    from loansentry.sources.tables import read_loan_files, table_path
+
+    loans = read_loans(spark, tables_dir("sf0.001")).drop("currency")
+    loans.write.parquet(f"{scratch}/partial")
+    with pytest.raises(ValueError, match="currency"):
+        read_loan_files(spark, f"{scratch}/partial")
+    assert read_loan_files(spark, table_path(tables_dir("sf0.001"), "raw_loans")).columns == schemas.LOAN_COLUMNS
