@@ -32,14 +32,29 @@ def nan_to_null(c: str | Column) -> Column:
     return F.nanvl(c, F.lit(None).cast(T.DoubleType()))
 
 
-def iso_date(c: str | Column) -> Column:
+def quoted_name(name: str) -> str:
+    """A column name quoted for a SQL expression."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_string(value: str) -> str:
+    """A text value as a SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def iso_date_sql(name: str) -> str:
+    """SQL for `iso_date` of the named column."""
+    head = f"substring({quoted_name(name)}, 1, 10)"
+    return f"(CASE WHEN {head} RLIKE '{ISO_DATE_PATTERN}' THEN try_cast({head} AS DATE) END)"
+
+
+def iso_date(name: str) -> Column:
     """A date when the first 10 characters form a valid yyyy-MM-dd date, else null.
 
     Anything after the 10th character is ignored. Impossible dates such as
     2025-02-30 and other layouts (2025/01/02, 02-01-2025, 'unknown') are null.
     """
-    head = F.substring(col_of(c), 1, 10)
-    return F.when(head.rlike(ISO_DATE_PATTERN), head.try_cast(T.DateType()))
+    return F.expr(iso_date_sql(name))
 
 
 def iso_timestamp(c: str | Column) -> Column:

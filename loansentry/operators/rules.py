@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loansentry import schemas
-from loansentry.functions import iso_date
+from loansentry.functions.columns import iso_date_sql, quoted_name, sql_string
 
 KINDS = (
     "not_null",
@@ -74,27 +74,38 @@ class Rule:
     def scope(self) -> Column | None:
         """Rows the rule applies to; None means every row."""
         if self.kind == "scoped_min":
-            return F.col(self.scope_column) == F.lit(self.scope_value)
+            return F.expr(self.scope_sql())
         return None
 
+    def scope_sql(self) -> str:
+        return f"{quoted_name(self.scope_column)} = {sql_string(self.scope_value)}"
+
     def failure(self) -> Column:
         """True on rows that count as failures (null counts as not failing)."""
-        c = F.col(self.column)
+        return F.expr(self.failure_sql())
+
+    def failure_sql(self) -> str:
+        """The failure predicate as one SQL expression (compiled once on the JVM side)."""
+        c = quoted_name(self.column)
         if self.kind == "not_null":
-            return c.isNull()
+            return f"{c} IS NULL"
         if self.kind == "not_negative":
-            return c < F.lit(self.lower if self.lower is not None else 0.0)
+            return f"{c} < {_number(self.lower if self.lower is not None else 0.0)}"
         if self.kind == "in_range":
-            return (c < F.lit(self.lower)) | (c > F.lit(self.upper))
+            return f"({c} < {_number(self.lower)} OR {c} > {_number(self.upper)})"
         if self.kind == "allowed_values":
-            return c.isNotNull() & ~c.isin(*self.allowed)
+            return f"({c} IS NOT NULL AND NOT {c} IN ({', '.join(sql_string(v) for v in self.allowed)}))"
         if self.kind == "after_column":
-            return iso_date(c) <= iso_date(self.ref_column)
+            return f"({iso_date_sql(self.column)} <= {iso_date_sql(self.ref_column)})"
         if self.kind == "scoped_min":
-            return self.scope() & (c < F.lit(self.lower))
+            return f"({self.scope_sql()} AND {c} < {_number(self.lower)})"
         raise ValueError(f"rule kind {self.kind!r} has no row predicate")
 
 
+def _number(value: float) -> str:
+    return f"CAST('{float(value)!r}' AS DOUBLE)"
+
+
 def _suite() -> list[Rule]:
     rules: list[Rule] = []
     for name in schemas.CRITICAL_COLUMNS:

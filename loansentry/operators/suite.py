@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from loansentry import schemas
 from loansentry.functions import grade, quoted_list, rounded_ratio
+from loansentry.functions.columns import sql_string
 from loansentry.operators.rules import DEFAULT_SUITE, Rule, applicable
 
 OFFENDER_CAP = 20
@@ -51,7 +52,7 @@ def row_branch(loans: DataFrame, rules: Sequence[Rule], keys: list[str]) -> Data
     counted = loans.groupBy(*keys).agg(*aggs)
     # Unpivot to one row per rule with a single stack() expression.
     entries = ", ".join(
-        f"{rule.position}, {_sql_text(rule.check_name)}, {_sql_text(rule.column)}, "
+        f"{rule.position}, {sql_string(rule.check_name)}, {sql_string(rule.column)}, "
         f"{'true' if rule.scope() is not None else 'false'}, CAST(c{i} AS BIGINT), CAST(f{i} AS BIGINT)"
         for i, rule in enumerate(row_rules)
     )
@@ -61,10 +62,6 @@ def row_branch(loans: DataFrame, rules: Sequence[Rule], keys: list[str]) -> Data
     return counted.select(*keys, stacked).withColumn("offenders", F.lit(None).cast("array<string>"))
 
 
-def _sql_text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def unique_counts(loans: DataFrame, rule: Rule, keys: list[str]) -> DataFrame:
     """Rows per distinct value of the rule's column (null is one value), per group."""
     return loans.groupBy(*keys, F.col(rule.column).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
