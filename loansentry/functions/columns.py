@@ -58,11 +58,45 @@ def iso_date(name: str) -> Column:
 
 
 def iso_timestamp(c: str | Column) -> Column:
-    """A timestamp without zone when the text is exactly yyyy-MM-dd HH:mm:ss, else null."""
+    """A timestamp without zone when the text is exactly yyyy-MM-dd HH:mm:ss, else null.
+
+    Parsed straight into a zone-less timestamp, so no session time zone (or its
+    daylight-saving gaps) can shift the wall-clock value.
+    """
+    c = col_of(c)
+    return F.when(c.rlike(ISO_TIMESTAMP_PATTERN), c.try_cast(T.TimestampNTZType()))
+
+
+_DAY_MICROS = 86_400_000_000
+
+
+def ntz_to_epoch_micros(c: str | Column) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a zone-less timestamp, by calendar arithmetic.
+
+    No session time zone is consulted, so wall-clock times inside a
+    daylight-saving gap keep their value.
+    """
     c = col_of(c)
-    return F.when(
-        c.rlike(ISO_TIMESTAMP_PATTERN), F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss"))
-    ).cast(T.TimestampNTZType())
+    days = F.datediff(F.to_date(c), F.lit("1970-01-01").cast(T.DateType())).cast("long")
+    seconds = F.extract(F.lit("SECOND"), c)  # seconds with their fraction
+    time_micros = (F.hour(c) * 3600 + F.minute(c) * 60).cast("long") * 1_000_000 + (seconds * 1_000_000).cast("long")
+    return days * _DAY_MICROS + time_micros
+
+
+def epoch_micros_to_ntz(micros: str | Column) -> Column:
+    """The zone-less timestamp that lies `micros` microseconds after 1970-01-01 00:00:00."""
+    micros = col_of(micros)
+    days = F.floor(micros / _DAY_MICROS).cast("int")
+    rest = micros - days.cast("long") * _DAY_MICROS
+    day = F.date_add(F.lit("1970-01-01").cast(T.DateType()), days)
+    return F.make_timestamp_ntz(
+        F.year(day),
+        F.month(day),
+        F.dayofmonth(day),
+        (rest / 3_600_000_000).cast("int"),
+        ((rest % 3_600_000_000) / 60_000_000).cast("int"),
+        ((rest % 60_000_000) / F.lit(1_000_000)).cast("decimal(16,6)"),
+    )
 
 
 def as_decimal(c: str | Column, scale: int) -> Column:

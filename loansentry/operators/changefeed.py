@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from loansentry import schemas
 from loansentry.functions import nan_to_null, round_half_up
-from loansentry.functions.columns import exact_sum
+from loansentry.functions.columns import exact_sum, ntz_to_epoch_micros
 
 VALUE_COLUMNS = ["status", "risk_rating", "pd_score", "exposure_at_default"]
 
@@ -155,7 +155,8 @@ def update_latency_by_day(updates: DataFrame, late_after_s: int = 3600) -> DataF
         F.first("event_time").alias("event_time"),
         F.first("ingested_at").alias("ingested_at"),
     )
-    lag_us = F.timestamp_diff("MICROSECOND", F.col("event_time"), F.col("ingested_at"))
+    # Zone-less times compared by calendar arithmetic: no session zone can add or drop an hour.
+    lag_us = ntz_to_epoch_micros("ingested_at") - ntz_to_epoch_micros("event_time")
     per_day = per_event.groupBy(F.to_date("event_time").alias("event_date")).agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(lag_us > late_after_s * 1_000_000).alias("late_events"),

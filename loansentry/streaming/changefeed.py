@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from loansentry.functions.columns import epoch_micros_to_ntz, ntz_to_epoch_micros
 from loansentry.operators.changefeed import loan_event_state, merge_with_state
 from loansentry.streaming.sources import read_batches, write_batch
 
@@ -154,13 +155,21 @@ def update_counts(spark: SparkSession, folder: str) -> DataFrame:
 def start_watermarked_counts(update_stream: DataFrame, folder: str, lateness: str = "2 hours") -> StreamingQuery:
     """Hourly event counts that close each hour after `lateness`; later events are dropped."""
     root = folder.rstrip("/")
-    timed = update_stream.withColumn("_event_ts", F.col("event_time").cast(T.TimestampType()))
+    # Watermarks need instants: read the zone-less event time as UTC and map the
+    # window start back the same way, so no session time zone shifts the hours.
+    as_instant = F.timestamp_micros(ntz_to_epoch_micros("event_time"))
+    timed = update_stream.withColumn("_event_ts", as_instant)
     closed = (
         timed.withWatermark("_event_ts", lateness)
         .dropDuplicatesWithinWatermark(["update_id"])
         .groupBy(F.window("_event_ts", "1 hour").alias("_w"), "op", "status")
         .agg(F.count(F.lit(1)).alias("events"))
-        .select(F.col("_w.start").cast(T.TimestampNTZType()).alias("window_start"), "op", "status", "events")
+        .select(
+            epoch_micros_to_ntz(F.unix_micros(F.col("_w.start"))).alias("window_start"),
+            "op",
+            "status",
+            "events",
+        )
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:

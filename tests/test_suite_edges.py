@@ -164,3 +164,24 @@ def test_dates_need_a_valid_iso_prefix(spark):
     df = spark.createDataFrame([(v,) for v in values], "d string")
     got = [r.x for r in df.select(iso_date("d").alias("x")).collect()]
     assert got == [dt.date(2024, 1, 2), dt.date(2024, 1, 2)] + [None] * 7
+
+
+def test_zone_less_times_ignore_the_session_time_zone(spark):
+    from loansentry.functions import iso_timestamp
+    from loansentry.functions.columns import epoch_micros_to_ntz, ntz_to_epoch_micros
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        values = [dt.datetime(2026, 3, 8, 2, 20, 1, 123456), dt.datetime(2026, 11, 1, 1, 30), dt.datetime(1969, 12, 31, 23, 59)]
+        df = spark.createDataFrame([(v, v.strftime("%Y-%m-%d %H:%M:%S")) for v in values], "t timestamp_ntz, s string")
+        rows = df.select(
+            ntz_to_epoch_micros("t").alias("m"),
+            epoch_micros_to_ntz(ntz_to_epoch_micros("t")).alias("back"),
+            iso_timestamp("s").alias("parsed"),
+        ).collect()
+        for v, r in zip(values, rows):
+            assert r.m == (v - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
+            assert r.back == v and r.parsed == v.replace(microsecond=0)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
