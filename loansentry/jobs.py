@@ -345,7 +345,7 @@ def regrade_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dedupe_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = LoanStore(spark, job_folder(spark, tables_dir, "dedupe_history"))
     store.import_history(read_results(spark, tables_dir))
-    store.rewrite_history(history.dedupe_history(store.history()))
+    store.dedupe_history()
     return store.history()
 
 

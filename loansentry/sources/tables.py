@@ -165,14 +165,24 @@ class LoanStore:
         self._write_batches(conform(batch, schemas.DQ_RESULTS).withColumn(BATCH_COLUMN, F.col("run_id")))
         return True
 
-    def rewrite_history(self, history: DataFrame) -> None:
-        """Replace the whole history, e.g. after removing repeated rows."""
+    def history_batches(self) -> DataFrame:
+        """The history with the partition (batch) each row is stored in."""
+        return read_declared(self.spark, self.history_path, self._history_schema())
+
+    def dedupe_history(self) -> None:
+        """Reduce identical repeated rows to one copy, partition by partition.
+
+        A retried append repeats rows inside one run's partition, so each
+        partition is deduplicated on its own and swapped in by a dynamic
+        partition overwrite. Each swap is one directory commit: a stop part-way
+        leaves some partitions deduplicated and the rest as they were, both
+        valid histories, and running it again finishes the job.
+        """
         staged = f"{self.root}/_staged_history"
-        conform(history, schemas.DQ_RESULTS).withColumn(BATCH_COLUMN, F.lit(BASE_BATCH)).write.mode(
-            "overwrite"
-        ).partitionBy(BATCH_COLUMN).parquet(staged)
-        restaged = read_declared(self.spark, staged, self._history_schema())
-        restaged.write.mode("overwrite").partitionBy(BATCH_COLUMN).parquet(self.history_path)
+        deduped = self.history_batches().dropDuplicates([BATCH_COLUMN, "run_id", "check_name", "column_name"])
+        # Stage first: a table cannot be overwritten while it is being read.
+        deduped.write.mode("overwrite").partitionBy(BATCH_COLUMN).parquet(staged)
+        self._write_batches(read_declared(self.spark, staged, self._history_schema()))
 
     def _write_batches(self, rows: DataFrame) -> None:
         (
