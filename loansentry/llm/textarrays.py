@@ -169,3 +169,21 @@ def remaining(texts: Texts, removed_starts: np.ndarray, removed_ends: np.ndarray
 def signed(values: np.ndarray) -> pa.Array:
     """Unsigned 64-bit hashes as the signed longs that Spark has."""
     return pa.array(values.view(np.int64))
+
+
+def repeated(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each value, whether its segment has it twice or more; the first of them counts too."""
+    segment = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+    order = np.lexsort((values, segment))
+    same = (values[order[1:]] == values[order[:-1]]) & (segment[order[1:]] == segment[order[:-1]])
+    again = np.zeros(len(values), dtype=bool)
+    again[order[1:]] = same
+    again[order[:-1]] |= same
+    return again
+
+
+def sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The sum of each segment, as longs."""
+    total = np.zeros(len(values) + 1, dtype=np.int64)
+    np.cumsum(values, out=total[1:])
+    return np.diff(total[starts])
