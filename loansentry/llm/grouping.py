@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loansentry.llm.tables import stored
 
+# Members of a bucket that one task compares with as many others.
+BLOCK = 256
+
 
 def _is_forest_of_stars(links: DataFrame) -> bool:
     """Whether every item has one parent at most and no parent has a parent."""
@@ -47,32 +52,68 @@ def linked_groups(
     members: DataFrame,
     sketch: list[str],
     plausible: Callable[[str, str], Column],
-    confirm: Callable[[DataFrame], DataFrame],
+    contents: Callable[[DataFrame], DataFrame],
+    linked: Callable[[Sequence[bytes], Sequence[bytes]], np.ndarray],
 ) -> DataFrame:
-    """Components of items whose links are confirmed, where linked items share at least one bucket.
+    """Components of items with confirmed links, where linked items share at least one bucket.
 
     members: (bucket, id, *sketch), bucket and id long. plausible(p, q): a cheap test on the sketch
-    columns with prefixes p and q that no true link fails. confirm: keeps of pairs (a, b) the true links.
+    columns with prefixes p and q that no true link fails. contents: gives (id, content) for (id), content
+    binary. linked: for two lists of contents, which pairs are links, as a matrix.
 
-    First each bucket's members are compared with its smallest one only, which joins large groups of
-    near copies in linear work. A bucket whose members then still belong to several components is
-    searched for plausible links between these components; nothing is cut off, so no link is lost.
+    First each bucket's members are compared with its smallest one only, which joins most copies in linear
+    work. A bucket whose members then still belong to several components is compared in full, in blocks of
+    bounded size, so that no link is lost. A block reports a spanning forest of its links, never all pairs.
     """
     members = stored(members, "buckets")
-    named = lambda p: [F.col(c).alias(p + c) for c in sketch]
-    hubs = members.groupBy("bucket").agg(F.min(F.struct("id", *sketch)).alias("hub"), F.max("id").alias("last")).where("hub.id != last")
-    hubs = hubs.select("bucket", F.col("hub.id").alias("a"), *[F.col(f"hub.{c}").alias(f"a_{c}") for c in sketch])
-    near = members.select("bucket", F.col("id").alias("b"), *named("b_")).join(hubs, "bucket").where(F.col("a") != F.col("b"))
-    links = stored(confirm(stored(near.where(plausible("a_", "b_")).select("a", "b").distinct(), "candidates")), "links")
+    hubs = members.groupBy("bucket").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a != last").select("bucket", "a")
+    hubs = hubs.join(members.select("bucket", F.col("id").alias("a"), *[F.col(c).alias(f"a_{c}") for c in sketch]), ["bucket", "a"])
+    near = members.select("bucket", F.col("id").alias("b"), *[F.col(c).alias(f"b_{c}") for c in sketch]).join(hubs, "bucket")
+    pairs = stored(near.where((F.col("a") != F.col("b")) & plausible("a_", "b_")).select("a", "b").distinct(), "candidates")
+
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            good = [bool(linked([x.as_py()], [y.as_py()])[0, 0]) for x, y in zip(batch["x"], batch["y"], strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
+    content = stored(contents(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()), "contents")
+    both = pairs.join(content.select(F.col("id").alias("a"), F.col("content").alias("x")), "a")
+    both = both.join(content.select(F.col("id").alias("b"), F.col("content").alias("y")), "b")
+    links = stored(both.select("a", "b", "x", "y").mapInArrow(confirm, "a long, b long"), "links")
     groups = components(links)
-    labelled = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+
+    labelled = members.select("bucket", "id").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
-    labelled = stored(labelled.join(mixed.where("low != high and n > 2").select("bucket"), "bucket"), "mixed")
-    side = lambda p: labelled.select("bucket", F.col("id").alias(p), F.col("component").alias(p + "_component"), *named(p + "_"))
-    rest = side("a").join(side("b"), "bucket").where((F.col("a") < F.col("b")) & (F.col("a_component") != F.col("b_component")) & plausible("a_", "b_"))
-    rest = stored(rest.select("a", "b").distinct().join(links, ["a", "b"], "left_anti"), "candidates")
-    if rest.isEmpty():
+    parts = F.ceil(F.col("n") / BLOCK).cast("int").alias("parts")
+    mixed = stored(labelled.join(mixed.where("low != high and n > 2").select("bucket", parts), "bucket"), "mixed")
+    if mixed.isEmpty():
         return groups
-    more = stored(confirm(rest), "links")
+
+    def forest(block: pa.Table) -> pa.Table:
+        ids, labels, part = (block[c].to_numpy() for c in ("id", "component", "part"))
+        left, right = np.flatnonzero(part == part.min()), np.flatnonzero(part == part.max())
+        parent = {int(x): int(x) for x in labels}
+        rows = []
+        if len(parent) > 1:
+            values = block["content"].to_pylist()
+            found = linked([values[i] for i in left], [values[i] for i in right])
+            for i, j in zip(*np.nonzero(found & (labels[left][:, None] != labels[right])), strict=True):
+                p, q = int(labels[left[i]]), int(labels[right[j]])
+                while parent[p] != p:
+                    p = parent[p]
+                while parent[q] != q:
+                    q = parent[q]
+                if p != q:
+                    parent[p] = q
+                    rows.append((ids[left[i]], ids[right[j]]))
+        a, b = zip(*rows, strict=True) if rows else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    # Each part of a bucket meets each other part, and itself, in a block of its own.
+    spread = mixed.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+    spread = spread.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    content = stored(contents(mixed.select("id").distinct()), "contents")
+    spread = spread.select("bucket", "id", "component", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+    more = spread.join(content, "id").groupBy("bucket", "low", "high").applyInArrow(forest, "a long, b long")
+    more = stored(more, "links")
     return groups if more.isEmpty() else components(links.unionAll(more))

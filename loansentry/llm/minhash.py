@@ -12,7 +12,7 @@ searched with.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,8 @@ HASHES = BANDS * ROWS
 PLANES = ["low_1", "low_2", "high_1", "high_2"]
 # The estimate's standard error is 0.045 near the threshold; five of them are allowed for.
 ESTIMATE_MARGIN = 0.23
+# Shingles that a block of sets is compared by at a time
+COLUMNS = 4096
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -97,32 +99,39 @@ def estimated_similarity(p: str, q: str) -> Column:
     return (1 - (differ(1) + differ(2)) / F.lit(float(HASHES)) - 0.25) / 0.75
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Of pairs (a, b) of doc_ids, those whose full sets have the similarity."""
+def full_sets(ids: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """(id, content) for doc_ids (id): the set's hashes in ascending order."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches):
             values, starts = shingle_sets(piece["text"], words)
             data = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts) - 1, [None, pa.py_buffer((starts * 8).astype(np.int64)), pa.py_buffer(values)])
-            yield pa.RecordBatch.from_pydict({"id": piece["doc_id"], "shingles": data.cast(pa.binary())})
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            good = []
-            for x, y in zip(batch["x"], batch["y"], strict=True):
-                x, y = np.frombuffer(x.as_buffer(), dtype=U64), np.frombuffer(y.as_buffer(), dtype=U64)
-                small, large = (x, y) if len(x) < len(y) else (y, x)
-                at = np.searchsorted(large, small)
-                both = int((large[np.minimum(at, len(large) - 1)] == small).sum())
-                good.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield pa.RecordBatch.from_pydict({"a": batch["a"], "b": batch["b"]}).filter(pa.array(good, pa.bool_()))
-
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    full = docs.select(F.col("doc_id").cast("long"), "text").join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    full = stored(full.mapInArrow(sets, "id long, shingles binary"), "shingles")
-    both = pairs.join(full.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-    both = both.join(full.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
-    return both.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
+            yield pa.RecordBatch.from_pydict({"id": piece["id"], "content": data.cast(pa.binary())})
+
+    wanted = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(ids, "id", "left_semi").dropDuplicates(["id"])
+    return wanted.mapInArrow(sets, "id long, content binary")
+
+
+def similar(left: Sequence[bytes], right: Sequence[bytes], percent: int) -> np.ndarray:
+    """Which sets of `left` have the Jaccard similarity with which of `right`, counted exactly."""
+    sets = [np.frombuffer(x, dtype=U64) for x in [*left, *right]]
+    sizes, n = np.array([len(x) for x in sets]), len(left)
+    if len(sets) == 2:
+        both = np.array([[len(np.intersect1d(*sets, assume_unique=True))]])
+    else:
+        owner = np.repeat(np.arange(len(sets)), sizes)
+        _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        shared = count > 1
+        column, owner = (np.cumsum(shared) - 1)[column[shared[column]]], owner[shared[column]]
+        order = np.argsort(column, kind="stable")
+        column, owner = column[order], owner[order]
+        both = np.zeros((n, len(right)), dtype=np.float64)
+        for start in range(0, int(shared.sum()), COLUMNS):
+            own = slice(*np.searchsorted(column, [start, start + COLUMNS]))
+            has = np.zeros((len(sets), COLUMNS), dtype=np.float32)
+            has[owner[own], column[own] - start] = 1
+            both += has[:n] @ has[n:].T
+    return 100 * both >= percent * (sizes[:n, None] + sizes[n:] - both)
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -140,7 +149,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     members = classes.select(F.explode("bands").alias("bucket"), "id", "n_shingles", *PLANES)
     size = lambda p, q: F.least(p + "n_shingles", q + "n_shingles") * 100 >= F.greatest(p + "n_shingles", q + "n_shingles") * percent
     plausible = lambda p, q: size(p, q) & (estimated_similarity(p, q) >= percent / 100 - ESTIMATE_MARGIN)
-    groups = linked_groups(members, ["n_shingles", *PLANES], plausible, lambda pairs: confirmed(pairs, docs, words, percent))
+    groups = linked_groups(members, ["n_shingles", *PLANES], plausible, lambda ids: full_sets(ids, docs, words), lambda left, right: similar(left, right, percent))
     classes = classes.select(*same, "id").join(groups, "id", "left").select(*same, F.coalesce("component", "id").alias("component_id"))
     rows = found.select("doc_id", *same).join(classes, same, "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))

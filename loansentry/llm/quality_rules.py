@@ -56,9 +56,11 @@ def _token_measures(encoded: list[list[int]], is_byte: np.ndarray, n_chars: np.n
     return out
 
 
-def fertility_rules(docs: DataFrame, model_file: str, bands: dict[str, Band] | None = None, other: Band = OTHER) -> DataFrame:
+def fertility_rules(docs: DataFrame, model_file: str, bands: dict[str, Band] | None = None, other: Band = OTHER, carried: tuple[str, ...] = ()) -> DataFrame:
     """One row per row of `docs` (doc_id, text, lang): doc_id, the counts and measures, base_failed and kept.
 
+    carried: columns of `docs` to hand through in a struct named `row`.
+
     model_file: a SentencePiece model with byte fallback, at the same path on every executor.
     base_failed: fewer than 50 words, or over half of them in three-word windows that the text repeats.
     kept: not base_failed, and all three measures lie in the band of the document's language. Null,
@@ -97,10 +99,15 @@ def fertility_rules(docs: DataFrame, model_file: str, bands: dict[str, Band] | N
                 "n_dup_lines": sums(later_copies(lines, first_line) & some, first_line),
                 "n_repeat_words": sums(covered[: len(starts)], first),
                 **dict(zip(MEASURES, measures, strict=True)),
+                **({"row": piece["row"]} if carried else {}),
             })
 
     schema = "doc_id long, lang string, " + ", ".join(f"{c} long" for c in COUNTS) + ", " + ", ".join(f"{c} double" for c in MEASURES)
-    found = docs.select(F.col("doc_id").cast("long"), "text", "lang").mapInArrow(measure, schema)
+    row = [F.struct(*carried).alias("row")] if carried else []
+    given = docs.select(F.col("doc_id").cast("long"), "text", F.col("lang").cast("string").alias("lang"), *row)
+    if carried:
+        schema += f", row {given.schema['row'].dataType.simpleString()}"
+    found = given.mapInArrow(measure, schema)
 
     def accepted(band: Band) -> F.Column:
         return F.col("chars_per_token").between(*band.chars_per_token) & (F.col("byte_fallback") <= band.most_byte_fallback) & (F.col("token_entropy") >= band.least_entropy)
@@ -109,7 +116,12 @@ def fertility_rules(docs: DataFrame, model_file: str, bands: dict[str, Band] | N
     for lang, band in bands.items():
         verdict = F.when(F.col("lang").eqNullSafe(lang), accepted(band)).otherwise(verdict)
     base = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return found.select("doc_id", *COUNTS, base.alias("base_failed"), (~base & verdict).alias("kept"), *MEASURES)
+    return found.select("doc_id", *COUNTS, base.alias("base_failed"), (~base & verdict).alias("kept"), *MEASURES, *["row"] * bool(carried))
+
+
+def good_documents(docs: DataFrame, model_file: str) -> DataFrame:
+    """The rows of `docs` that the rules keep, with all their columns."""
+    return fertility_rules(docs, model_file, carried=tuple(docs.columns)).where("kept").select("row.*")
 
 
 def vocabulary(folder: str | None = None) -> str:

@@ -10,15 +10,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def repeated_elsewhere(items: DataFrame) -> DataFrame:
-    """(doc_id, keys): each document's keys that a document with a smaller doc_id has too.
+def later_owners(items: DataFrame) -> DataFrame:
+    """(key, doc_id): the rows of `items` whose key a document with a smaller doc_id has too.
 
-    items: (key, doc_id). The smallest owner of a key comes from an aggregate that combines before the
-    shuffle, and the join back is one whose large partitions adaptive execution splits, so a key may
-    belong to any share of the documents. A document's list holds at most its own keys.
+    The smallest owner of a key comes from an aggregate that combines before the shuffle, and the join
+    back is one whose large partitions adaptive execution splits, so a key may belong to any share of
+    the documents.
     """
     owners = items.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    return items.join(owners.select("key", "low"), "key").where("doc_id > low").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
+    return items.join(owners.select("key", "low"), "key").where("doc_id > low").select("key", "doc_id")
+
+
+def repeated_elsewhere(items: DataFrame) -> DataFrame:
+    """(doc_id, keys): as `later_owners`, with one list a document, of its own keys at most."""
+    return later_owners(items).groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
 
 
 def rewritten(docs: DataFrame, hits: DataFrame, rewrite: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], counts: list[str]) -> DataFrame:

@@ -40,7 +40,7 @@ SPACE = np.zeros(256, dtype=bool)
 SPACE[[32, *range(9, 14)]] = True
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=2)
 def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     up, down = np.full((1 << bits) + 1, BASE, dtype=U64), np.full((1 << bits) + 1, BASE_INVERSE, dtype=U64)
     up[0] = down[0] = 1
@@ -63,7 +63,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int =
 
 def prefix_sums(values: np.ndarray) -> np.ndarray:
     """What `span_hashes` needs of a sequence of hash values."""
-    up, _ = _powers(max(21, len(values).bit_length()))
+    up, _ = _powers(max(22, len(values).bit_length()))
     sums = np.zeros(len(values) + 1, dtype=U64)
     np.cumsum(values * up[: len(values)], out=sums[1:])
     return sums
@@ -71,7 +71,7 @@ def prefix_sums(values: np.ndarray) -> np.ndarray:
 
 def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """One hash for each span of the sequence; equal spans have equal hashes wherever they stand."""
-    _, down = _powers(max(21, (len(sums) - 1).bit_length()))
+    _, down = _powers(max(22, (len(sums) - 1).bit_length()))
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(U64))
 
 
@@ -82,14 +82,14 @@ class Texts:
     A null text counts as empty.
     """
 
-    def __init__(self, column: pa.Array, folded: bool = False):
-        """folded: hash A-Z as a-z."""
+    def __init__(self, column: pa.Array, folded: bool = False, values: np.ndarray | None = None):
+        """folded: hash A-Z as a-z. values: what each byte counts as in hashes, if neither will do."""
         joined = pc.binary_join_element_wise(pc.fill_null(column.cast(pa.large_binary()), b""), pa.scalar(b"\n", pa.large_binary()), pa.scalar(b"", pa.large_binary()))
         _, offsets, data = joined.buffers()
         offsets = np.frombuffer(offsets, dtype=np.int64)[joined.offset : joined.offset + len(joined) + 1]
         self.data = np.frombuffer(data, dtype=np.uint8)[offsets[0] : offsets[-1]]
         self.bounds = offsets - offsets[0]
-        self.values = FOLDED_BYTE_VALUES if folded else BYTE_VALUES
+        self.values = values if values is not None else FOLDED_BYTE_VALUES if folded else BYTE_VALUES
         self._sums: np.ndarray | None = None
 
     def __len__(self) -> int:
@@ -101,9 +101,12 @@ class Texts:
             self._sums = prefix_sums(self.values[self.data])
         return span_hashes(self._sums, starts, ends)
 
-    def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Starts and ends of all words, and for each text the number of its first word (one more entry at the end)."""
-        gap = SPACE[self.data]
+    def words(self, between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Starts and ends of all words, and for each text the number of its first word (one more entry at the end).
+
+        between: which bytes, \\n among them, aren't part of a word.
+        """
+        gap = between[self.data]
         edges = np.flatnonzero(gap[1:] != gap[:-1]) + 1
         if not gap[0]:
             edges = np.concatenate([[0], edges])
