@@ -119,8 +119,8 @@ def rounded_sum(c: str | Column, digits: int = 2, scale: int = MONEY_SCALE) -> C
 
 
 def exact_mean(c: str | Column, scale: int = SCORE_SCALE) -> Column:
-    """Exact decimal mean of the non-null values; null when there are none."""
-    return F.try_divide(F.sum(as_decimal(c, scale)), F.count(col_of(c)))
+    """Exact decimal mean of the values that a decimal can hold; null when there are none."""
+    return F.try_divide(F.sum(as_decimal(c, scale)), F.count(as_decimal(c, scale)))
 
 
 def rounded_mean(c: str | Column, digits: int, scale: int = SCORE_SCALE) -> Column:

@@ -40,7 +40,7 @@ from loansentry.sources.tables import (
 from loansentry.sources.workspace import job_folder
 from loansentry.streaming import changefeed as stream_changefeed
 from loansentry.streaming import quality as stream_quality
-from loansentry.streaming.sources import file_stream, run_available
+from loansentry.streaming.sources import run_available, table_stream
 
 DEFAULT_RUN_ID = "A0000001"
 DEFAULT_CHECKED_AT = "2027-01-01 00:00:00"
@@ -482,11 +482,11 @@ def generate_dirty_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _loan_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return file_stream(spark, tables_dir, schemas.RAW_LOANS, pattern="raw_loans.parquet")
+    return table_stream(spark, tables_dir, "raw_loans", schemas.RAW_LOANS)
 
 
 def _update_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return file_stream(spark, tables_dir, schemas.LOAN_UPDATES, pattern="loan_updates.parquet")
+    return table_stream(spark, tables_dir, "loan_updates", schemas.LOAN_UPDATES)
 
 
 def stream_check_suite(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -64,7 +64,7 @@ def validate_rule_config(config: DataFrame) -> DataFrame:
 def rules_from_config(config: DataFrame) -> list[Rule]:
     """Enabled rules as `Rule` values, in rule position order; refuses a config with problems."""
     problems = validate_rule_config(config).where(F.col("enabled"))
-    bad = problems.limit(20).collect()
+    bad = problems.orderBy("rule_id").collect()
     if bad:
         listed = "; ".join(f"rule {r.rule_id}: {', '.join(r.problems)}" for r in bad)
         raise ValueError(f"rule configuration has problems, suite not run: {listed}")

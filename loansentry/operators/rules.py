@@ -8,7 +8,7 @@ small branches. Callers add checks by supplying more rules.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,7 +52,6 @@ class Rule:
     required: bool = False
     rule_id: int | None = None
     position: int = 0
-    extra: dict = field(default_factory=dict, compare=False)
 
     @property
     def label(self) -> str:

@@ -23,8 +23,6 @@ from pyspark.sql import types as T
 
 from loansentry import schemas
 
-# Largest edge-rank table sent to every task as a broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
 _MASK53 = (1 << 53) - 1
 _ID_BITS = 44
 _ID_MASK = (1 << _ID_BITS) - 1
@@ -142,16 +140,12 @@ def priority_rank(df: DataFrame, seed: int, boundaries: list[int], n: int, key:
             before += counts[b]
         cuts.append(cut)
     edges = sorted({c[0] for c in cuts if c is not None and c[0] >= 0})
-    edge_rows = sum(counts[b] for b in edges)
     w = Window.partitionBy("_eb").orderBy("_h", "_key")
     edge_ranks = (
         keys.select("_key", h.alias("_h"), bucket.alias("_eb"))
         .where(F.col("_eb").isin(*edges) if edges else F.lit(False))
         .select("_key", "_eb", F.row_number().over(w).alias("_r"))
     )
-    # The edge table's size is known exactly from the counts: broadcast only when it is small.
-    if edge_rows <= BROADCAST_MAX_ROWS:
-        edge_ranks = F.broadcast(edge_ranks)
     joined = df.join(edge_ranks, df[key] == edge_ranks["_key"], "left")
     b_col = F.shiftrightunsigned(F.xxhash64(F.lit(seed), df[key]), 64 - bits)
     part = None

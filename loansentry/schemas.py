@@ -129,7 +129,6 @@ CODE_LISTS = {
 }
 
 # Grades from best to worst.
-GRADES = ["PASS", "WARN", "FAIL"]
 WARN_RATE = 0.01
 FAIL_RATE = 0.05
 

@@ -1,10 +1,9 @@
 """Dashboard exports: CSV files a BI tool can load directly.
 
-Each export is a folder `<name>.csv/` holding one CSV file with a header row
-(several part files, each with its header, for exports above a million rows),
-doubles written in plain decimal notation (never `1.0E-4`), timestamps as
+Each export is a folder `<name>.csv/` holding one CSV file with a header row,
+text exactly as it is (spaces at either end included), doubles written in plain decimal notation (never `1.0E-4`), timestamps as
 `yyyy-MM-dd HH:mm:ss` and quotes escaped by doubling. Rows keep the export's
-order across part files. An empty export is not written, so a previous file of
+order. An empty export is not written, so a previous file of
 that name stays in place; the returned rows say which exports are fresh.
 """
 
@@ -38,38 +37,33 @@ def csv_ready(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-# Exports up to this many rows are written as one file with one header row.
-SINGLE_FILE_ROWS = 1_000_000
-
-
-def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
-    """Write `df` as CSV at `path`; one part file when `single_file`, keeping row order."""
-    ready = csv_ready(df)
-    if single_file:
-        ready = ready.coalesce(1)
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write `df` as one CSV file in the folder `path`, in its row order."""
     (
-        ready
+        csv_ready(df)
+        .coalesce(1)
         .write.mode("overwrite")
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.option("header", True).option("escape", '"').csv(path)
-
-
 def export_bundle(spark: SparkSession, exports: Mapping[str, DataFrame], folder: str) -> DataFrame:
     """Write each non-empty export as `<folder>/<name>.csv`; one row per export written."""
     written = []
     for name, df in exports.items():
-        rows = df.count()
+        # Computed once: the count and the file both come from the stored rows.
+        staged = f"{folder.rstrip('/')}/_staged/{name}"
+        df.coalesce(1).write.mode("overwrite").parquet(staged)
+        stored = spark.read.schema(df.schema).parquet(staged)
+        rows = stored.count()
         if rows == 0:
             continue
-        path = f"{folder.rstrip('/')}/{name}.csv"
-        write_csv(df, path, single_file=rows <= SINGLE_FILE_ROWS)
+        write_csv(stored, f"{folder.rstrip('/')}/{name}.csv")
         written.append((name, rows))
     return spark.createDataFrame(written, "export_name string, rows_written bigint")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -141,16 +141,20 @@ class LoanStore:
             self.history().select("run_id").distinct(), "run_id", "left_semi"
         )
 
-    def import_history(self, history: DataFrame) -> bool:
-        """Seed the history with earlier results once; later calls change nothing."""
+    def import_history(self, history: DataFrame) -> None:
+        """Bring in results logged elsewhere, replacing what an earlier import brought.
+
+        Runs appended here stay. One that `history` has too is taken from here, so no run is held twice.
+        """
         self.create_tables()
-        base = read_declared(self.spark, self.history_path, self._history_schema()).where(
-            F.col(BATCH_COLUMN) == BASE_BATCH
-        )
-        if not base.isEmpty():
-            return False
-        self._write_batches(conform(history, schemas.DQ_RESULTS).withColumn(BATCH_COLUMN, F.lit(BASE_BATCH)))
-        return True
+        rows = conform(history, schemas.DQ_RESULTS)
+        appended = self.history_batches().where(F.col(BATCH_COLUMN) != BASE_BATCH).select("run_id").distinct()
+        if not rows.join(appended, "run_id", "left_semi").isEmpty():
+            # Stage first: a table cannot be overwritten while it is being read.
+            staged = f"{self.root}/_staged_import"
+            rows.join(appended, "run_id", "left_anti").select(*rows.columns).write.mode("overwrite").parquet(staged)
+            rows = read_declared(self.spark, staged, schemas.DQ_RESULTS)
+        self._write_batches(rows.withColumn(BATCH_COLUMN, F.lit(BASE_BATCH)))
 
     def append_results(self, batch: DataFrame) -> bool:
         """Append a batch of results; refuse it when one of its run ids is logged already.
@@ -185,8 +189,9 @@ class LoanStore:
         self._write_batches(read_declared(self.spark, staged, self._history_schema()))
 
     def _write_batches(self, rows: DataFrame) -> None:
+        # Rows of a batch go to as many tasks, and files, as their size asks for.
         (
-            rows.repartition(BATCH_COLUMN)
+            rows.hint("rebalance", BATCH_COLUMN)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BATCH_COLUMN)
@@ -203,12 +208,3 @@ def describe_tables(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(
         rows, "table_name string, position int, column_name string, data_type string, nullable boolean"
     )
-
-
-def first_present(columns: list[str], df: DataFrame) -> list[str]:
-    present = set(df.columns)
-    return [c for c in columns if c in present]
-
-
-def lit_timestamp(value) -> Column:
-    return F.lit(value).cast(T.TimestampNTZType())

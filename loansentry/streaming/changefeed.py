@@ -55,14 +55,14 @@ def start_merge(loans: DataFrame, update_stream: DataFrame, folder: str, buckets
     state = loan_event_state(update_stream)
 
     def write_buckets(rows: DataFrame, path: str, dynamic: bool) -> None:
-        writer = rows.repartition("_bucket").write.mode("overwrite")
+        writer = rows.hint("rebalance", "_bucket").write.mode("overwrite")
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("_bucket").parquet(path)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if not _table_exists(spark, current):
-            # First batch: the whole merge at once.
+        if batch_id == 0:
+            # The whole merge at once, also when a first batch was stopped part-way.
             full = merge_with_state(loans, batch).withColumn("_bucket", _bucket("loan_id", buckets))
             write_buckets(full, current, dynamic=False)
             return
@@ -93,16 +93,6 @@ def merged_table(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/current").drop("_bucket")
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path)
-        return True
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return False
-        raise
-
-
 def start_update_counts(update_stream: DataFrame, folder: str) -> list[StreamingQuery]:
     """Start the hourly event and distinct-loan counts; read them with `update_counts`."""
     root = folder.rstrip("/")

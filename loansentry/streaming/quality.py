@@ -132,9 +132,9 @@ def start_check_suite(
 
     Distinct keys are tracked by Spark's streaming deduplication state (one
     entry per key ever seen), so each batch costs work proportional to the
-    batch, not to everything seen before. After each partials batch the
-    current results are rewritten; call `write_current_results` once both
-    queries have caught up for the final table.
+    batch, not to everything seen before. While one query is behind the other
+    the duplicate count would be wrong, so nothing is published meanwhile: call
+    `write_current_results` once both queries have caught up.
     """
     paths = _paths(folder)
     rules = list(rules)
@@ -144,7 +144,6 @@ def start_check_suite(
         write_batch(counts, paths["counts"], batch_id)
         if values:
             write_batch(reduce(DataFrame.unionByName, values), paths["values"], batch_id)
-        write_current_results(batch.sparkSession, folder, run_id, checked_at, rules)
 
     queries = [
         loan_stream.writeStream.foreachBatch(process)
@@ -203,7 +202,7 @@ def start_daily_portfolio(loan_stream: DataFrame, folder: str) -> StreamingQuery
         F.count(F.lit(1)).alias("new_loans"),
         F.sum(as_decimal("loan_amount", MONEY_SCALE)).alias("_volume"),
         F.sum(as_decimal("pd_score", SCORE_SCALE)).alias("_pd_sum"),
-        F.count("pd_score").alias("_pd_n"),
+        F.count(as_decimal("pd_score", SCORE_SCALE)).alias("_pd_n"),
         F.count_if(F.col("status") == "DEFAULTED").alias("defaults"),
     )
 

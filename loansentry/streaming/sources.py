@@ -20,15 +20,30 @@ BATCH_COLUMN = "batch_id"
 
 
 def file_stream(
-    spark: SparkSession, folder: str, schema: T.StructType, pattern: str = "*.parquet", files_per_batch: int = 1
+    spark: SparkSession,
+    folder: str,
+    schema: T.StructType,
+    pattern: str = "*.parquet",
+    files_per_batch: int | None = None,
+    bytes_per_batch: str | None = None,
 ) -> DataFrame:
-    """A stream of the Parquet files in `folder` matching `pattern`, `files_per_batch` at a time."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+    """A stream of the Parquet files in `folder` matching `pattern`.
+
+    A batch takes all files that have arrived, unless one of the limits (of which only one may be
+    given) makes it smaller.
+    """
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_batch is not None:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    return reader.parquet(folder)
+
+
+def table_stream(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType) -> DataFrame:
+    """A stream of the table `name`, be it one Parquet file or a folder of them, parts that arrive later included."""
+    # A stream takes a folder or a pattern, not a single file's path; this pattern matches the one name only.
+    return spark.readStream.schema(schema).parquet(f"{tables_dir.rstrip('/')}/{name}.parque[t]")
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
