@@ -87,7 +87,7 @@ def _minimise_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float, s
     return Model(w.astype(np.float32), float(b[0]))
 
 
-def fit(docs: DataFrame, labels: DataFrame, rows: int = 4000, steps: int = 300, rate: float = 0.05, l2: float = 1e-5) -> Model | None:
+def fit(docs: DataFrame, labels: DataFrame, rows: int = 2500, steps: int = 300, rate: float = 0.05, l2: float = 1e-5) -> Model | None:
     """A model from docs (doc_id, text) and labels (doc_id, quality); null without positives.
 
     rows bounds either sample, of positives and of unlabelled documents (about; they are drawn by hash). The

@@ -24,7 +24,7 @@ from loansentry.llm.textarrays import U64, Texts, signed, slices
 
 ANCHOR = 20
 # Distinct pieces of one anchor that are sorted together; beyond it, each string is sorted among its equals only.
-CROWD = 200
+CROWD = 4096
 SORTED_BYTES = 1 << 18
 EVERY = -1
 
@@ -124,9 +124,8 @@ class Pieces:
         self.anchors = self.keys = np.zeros(0, dtype=U64)
         self.starts = self.ends = np.zeros(0, dtype=np.int64)
         if n > length:
-            at = np.arange(n - ANCHOR + 1)
-            hashes = self.texts.hashes(at, at + ANCHOR)
-            low = (hashes & ~U64((1 << 28) - 1)) | at.astype(U64)
+            hashes = self.texts.window_hashes(ANCHOR)
+            low = (hashes & ~U64((1 << 28) - 1)) | np.arange(len(hashes), dtype=U64)
             step = 1
             while 2 * step <= wide:
                 low = np.minimum(low[:-step], low[step:])
@@ -230,10 +229,10 @@ def without_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
                     starts, ends = pieces.starts[own] - bounds[i], pieces.ends[own] - bounds[i]
                     np.add.at(change, starts[mask == EVERY], 1)
                     np.add.at(change, ends[mask == EVERY], -1)
-                    for k in range(length - ANCHOR + 1):
-                        at = starts[(mask != EVERY) & (mask >> k & 1 == 1)] + k
-                        np.add.at(change, at, 1)
-                        np.add.at(change, at + length, -1)
+                    some = np.flatnonzero((mask != EVERY) & (mask != 0))
+                    piece, offset = np.nonzero(mask[some, None] >> np.arange(length - ANCHOR + 1) & 1)
+                    np.add.at(change, starts[some][piece] + offset, 1)
+                    np.add.at(change, starts[some][piece] + offset + length, -1)
                     gone = np.cumsum(change[:-1]) > 0
                     edges = np.flatnonzero(np.diff(np.concatenate([[0], gone, [0]]).astype(np.int8)))
                     spans, text = edges.reshape(-1, 2).tolist(), text[~gone]

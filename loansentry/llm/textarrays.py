@@ -101,6 +101,17 @@ class Texts:
             self._sums = prefix_sums(self.values[self.data])
         return span_hashes(self._sums, starts, ends)
 
+    def window_hashes(self, length: int) -> np.ndarray:
+        """The hash of the `length` bytes from each position on; cheaper than `hashes`, with other values."""
+        sums = prefix_sums(self.values[self.data])
+        _, down = _powers(max(22, len(self.data).bit_length()))
+        out = sums[length:] - sums[:-length]
+        out *= down[: len(out)]
+        out ^= out >> U64(32)
+        out *= U64(0x94D049BB133111EB)
+        out ^= out >> U64(29)
+        return out
+
     def words(self, between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Starts and ends of all words, and for each text the number of its first word (one more entry at the end).
 
@@ -108,7 +119,7 @@ class Texts:
         """
         gap = between[self.data]
         edges = np.flatnonzero(gap[1:] != gap[:-1]) + 1
-        if not gap[0]:
+        if len(gap) and not gap[0]:
             edges = np.concatenate([[0], edges])
         starts = edges[0::2]
         return starts, edges[1::2], np.searchsorted(starts, self.bounds)
