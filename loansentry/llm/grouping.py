@@ -13,6 +13,7 @@ from loansentry.llm.tables import stored
 
 # Members of a bucket that one task compares with as many others.
 BLOCK = 256
+APART = np.arange(2)
 
 
 def _is_forest_of_stars(links: DataFrame) -> bool:
@@ -53,13 +54,14 @@ def linked_groups(
     sketch: list[str],
     plausible: Callable[[str, str], Column],
     contents: Callable[[DataFrame], DataFrame],
-    linked: Callable[[Sequence[bytes], Sequence[bytes]], np.ndarray],
+    linked: Callable[[Sequence[bytes], Sequence[bytes], np.ndarray, np.ndarray], np.ndarray],
 ) -> DataFrame:
     """Components of items with confirmed links, where linked items share at least one bucket.
 
     members: (bucket, id, *sketch), bucket and id long. plausible(p, q): a cheap test on the sketch
     columns with prefixes p and q that no true link fails. contents: gives (id, content) for (id), content
-    binary. linked: for two lists of contents, which pairs are links, as a matrix.
+    binary. linked: for two lists of contents and their components, which pairs are links, as a matrix. Of the
+    links of an item to one component it need show one only, and none within a component.
 
     First each bucket's members are compared with its smallest one only, which joins most copies in linear
     work. A bucket whose members then still belong to several components is compared in full, in blocks of
@@ -73,7 +75,7 @@ def linked_groups(
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            good = [bool(linked([x.as_py()], [y.as_py()])[0, 0]) for x, y in zip(batch["x"], batch["y"], strict=True)]
+            good = [bool(linked([x.as_py()], [y.as_py()], APART[:1], APART[1:])[0, 0]) for x, y in zip(batch["x"], batch["y"], strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
     content = stored(contents(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()), "contents")
@@ -96,7 +98,7 @@ def linked_groups(
         rows = []
         if len(parent) > 1:
             values = block["content"].to_pylist()
-            found = linked([values[i] for i in left], [values[i] for i in right])
+            found = linked([values[i] for i in left], [values[i] for i in right], labels[left], labels[right])
             for i, j in zip(*np.nonzero(found & (labels[left][:, None] != labels[right])), strict=True):
                 p, q = int(labels[left[i]]), int(labels[right[j]])
                 while parent[p] != p:

@@ -149,7 +149,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     members = classes.select(F.explode("bands").alias("bucket"), "id", "n_shingles", *PLANES)
     size = lambda p, q: F.least(p + "n_shingles", q + "n_shingles") * 100 >= F.greatest(p + "n_shingles", q + "n_shingles") * percent
     plausible = lambda p, q: size(p, q) & (estimated_similarity(p, q) >= percent / 100 - ESTIMATE_MARGIN)
-    groups = linked_groups(members, ["n_shingles", *PLANES], plausible, lambda ids: full_sets(ids, docs, words), lambda left, right: similar(left, right, percent))
+    groups = linked_groups(members, ["n_shingles", *PLANES], plausible, lambda ids: full_sets(ids, docs, words), lambda left, right, *_: similar(left, right, percent))
     classes = classes.select(*same, "id").join(groups, "id", "left").select(*same, F.coalesce("component", "id").alias("component_id"))
     rows = found.select("doc_id", *same).join(classes, same, "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
