@@ -180,6 +180,16 @@ def remaining(texts: Texts, removed_starts: np.ndarray, removed_ends: np.ndarray
     return pc.if_else(column.is_valid(), out, pa.scalar(None, pa.string()))
 
 
+def spans(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The given spans of bytes, in order, none empty and none touching the next, as binary values."""
+    change = np.zeros(len(texts.data) + 1, dtype=np.int8)
+    change[starts] = 1
+    change[ends] = -1
+    offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int64)
+    inside = np.cumsum(change[:-1], dtype=np.int8) > 0
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(texts.data[inside])]).cast(pa.binary())
+
+
 def signed(values: np.ndarray) -> pa.Array:
     """Unsigned 64-bit hashes as the signed longs that Spark has."""
     return pa.array(values.view(np.int64))
