@@ -118,7 +118,7 @@ def check_results_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def suite_by_load_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_id, checked_at = run_stamp(spark)
     loans = _loans(spark, tables_dir).withColumn("load_date", iso_date("loaded_at"))
-    out = run_suite(loans, run_id, checked_at, DEFAULT_SUITE, group_cols=["load_date"])
+    out = run_suite(loans, run_id, checked_at, DEFAULT_SUITE, group_cols=["load_date"], details=False)
     return out.select(
         "load_date", "check_name", "column_name", "status", "records_checked", "records_failed", "failure_rate"
     )
@@ -127,7 +127,7 @@ def suite_by_load_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def suite_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_id, checked_at = run_stamp(spark)
     loans = _loans(spark, tables_dir).withColumn("_region", F.col("region"))
-    out = run_suite(loans, run_id, checked_at, DEFAULT_SUITE, group_cols=["_region"])
+    out = run_suite(loans, run_id, checked_at, DEFAULT_SUITE, group_cols=["_region"], details=False)
     return out.select(
         F.col("_region").alias("region"),
         "check_name",

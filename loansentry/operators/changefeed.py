@@ -96,6 +96,15 @@ def merge_loan_updates(loans: DataFrame, updates: DataFrame) -> DataFrame:
 
 def merge_with_state(loans: DataFrame, state: DataFrame) -> DataFrame:
     """Overlay per-loan event state (as built by `loan_event_state`) on the current loan versions."""
+    return _overlaid(loans, state).where("_present").select(*schemas.LOAN_COLUMNS, "last_event_time")
+
+
+def _overlaid(loans: DataFrame, state: DataFrame) -> DataFrame:
+    """Every loan of the snapshot or the feed after the feed, beside what it was before.
+
+    `_present` tells whether the feed leaves the loan in the book, `_in_base` whether the snapshot has
+    it; `_before_<column>` holds the snapshot's value. So a report on what moved needs no second join.
+    """
     base = latest_loan_version(loans).withColumn("_in_base", F.lit(True))
     joined = base.join(state, "loan_id", "full_outer")
     deleted_ever = F.col("_last_delete").isNotNull()
@@ -115,7 +124,13 @@ def merge_with_state(loans: DataFrame, state: DataFrame) -> DataFrame:
     present = (F.col("_in_base").isNotNull() | F.col("_last").isNotNull()) & ~(
         F.coalesce(F.col("_last") == F.col("_last_delete"), F.lit(False))
     )
-    return joined.where(present).select(*columns, F.col("_last.event_time").alias("last_event_time"))
+    return joined.select(
+        *columns,
+        F.col("_last.event_time").alias("last_event_time"),
+        present.alias("_present"),
+        F.col("_in_base").isNotNull().alias("_in_base"),
+        *[F.col(c).alias(f"_before_{c}") for c in VALUE_COLUMNS],
+    )
 
 
 def deleted_loans(loans: DataFrame, updates: DataFrame) -> DataFrame:
@@ -176,13 +191,14 @@ def update_latency_by_day(updates: DataFrame, late_after_s: int = 3600) -> DataF
 
 def rating_migration_matrix(loans: DataFrame, updates: DataFrame) -> DataFrame:
     """Loans and final exposure by (rating before the feed, rating after), for loans in both."""
-    before = latest_loan_version(loans).select("loan_id", F.col("risk_rating").alias("from_rating"))
-    after = merge_loan_updates(loans, updates).select(
-        "loan_id", F.col("risk_rating").alias("to_rating"), "exposure_at_default"
-    )
+    return _migration(loans, updates, "risk_rating", "from_rating", "to_rating")
+
+
+def _migration(loans: DataFrame, updates: DataFrame, column: str, before: str, after: str) -> DataFrame:
     return (
-        before.join(after, "loan_id")
-        .groupBy("from_rating", "to_rating")
+        _overlaid(loans, loan_event_state(updates))
+        .where("_in_base and _present")
+        .groupBy(F.col(f"_before_{column}").alias(before), F.col(column).alias(after))
         .agg(F.count(F.lit(1)).alias("loans"), round_half_up(exact_sum("exposure_at_default"), 2).alias("exposure"))
     )
 
@@ -194,21 +210,20 @@ def exposure_movement(loans: DataFrame, updates: DataFrame) -> DataFrame:
     'changed' when its EAD differs afterwards and 'unchanged' otherwise; a loan
     only the feed knows is 'created'. NaN EAD counts as missing.
     """
-    before = latest_loan_version(loans).select(
-        "loan_id", nan_to_null("exposure_at_default").alias("_before"), F.lit(True).alias("_in_base")
-    )
-    after = merge_loan_updates(loans, updates).select(
-        "loan_id", nan_to_null("exposure_at_default").alias("_after"), F.lit(True).alias("_in_merged")
+    moved = _overlaid(loans, loan_event_state(updates)).where("_in_base or _present").select(
+        "_in_base",
+        "_present",
+        nan_to_null("_before_exposure_at_default").alias("_before"),
+        F.when(F.col("_present"), nan_to_null("exposure_at_default")).alias("_after"),
     )
     movement = (
-        F.when(F.col("_in_merged").isNull(), F.lit("deleted"))
-        .when(F.col("_in_base").isNull(), F.lit("created"))
+        F.when(~F.col("_present"), F.lit("deleted"))
+        .when(~F.col("_in_base"), F.lit("created"))
         .when(F.col("_before").eqNullSafe(F.col("_after")), F.lit("unchanged"))
         .otherwise(F.lit("changed"))
     )
     return (
-        before.join(after, "loan_id", "full_outer")
-        .groupBy(movement.alias("movement"))
+        moved.groupBy(movement.alias("movement"))
         .agg(
             F.count(F.lit(1)).alias("loans"),
             round_half_up(exact_sum("_before"), 2).alias("ead_before"),
@@ -219,12 +234,4 @@ def exposure_movement(loans: DataFrame, updates: DataFrame) -> DataFrame:
 
 def status_migration_matrix(loans: DataFrame, updates: DataFrame) -> DataFrame:
     """Loans by (status before the feed, status after), for loans in both, with final exposure."""
-    before = latest_loan_version(loans).select("loan_id", F.col("status").alias("from_status"))
-    after = merge_loan_updates(loans, updates).select(
-        "loan_id", F.col("status").alias("to_status"), "exposure_at_default"
-    )
-    return (
-        before.join(after, "loan_id")
-        .groupBy("from_status", "to_status")
-        .agg(F.count(F.lit(1)).alias("loans"), round_half_up(exact_sum("exposure_at_default"), 2).alias("exposure"))
-    )
+    return _migration(loans, updates, "status", "from_status", "to_status")

@@ -98,7 +98,7 @@ def rules_from_config(config: DataFrame) -> list[Rule]:
 def run_configured_suite(loans: DataFrame, config: DataFrame, run_id: str, checked_at) -> DataFrame:
     """Run the enabled, valid rules over scanned loans, graded by each rule's own thresholds."""
     rules = rules_from_config(config)
-    graded = grade_counts(count_rules(loans, rules), rules)
+    graded = grade_counts(count_rules(loans, rules, details=False), rules)
     ids = F.create_map(*[x for rule in rules for x in (F.lit(rule.position), F.lit(rule.rule_id))])
     return graded.select(
         ids[F.col("position")].cast("bigint").alias("rule_id"),

@@ -33,8 +33,9 @@ def with_reasons(loans: DataFrame, rules: Sequence[Rule] = DEFAULT_SUITE) -> Dat
     """Every input row with its 15 columns unchanged plus `reasons`, the sorted failed labels.
 
     Predicates see NaN as null, as the suite does; the returned values are the
-    raw ones. The uniqueness rule joins the repeated keys back on loan_id with
-    null-safe equality; the repeated-key table holds one row per repeated value.
+    raw ones. Row rules are decided before the join, which then carries each row once
+    and its reasons. The uniqueness rule joins the repeated keys, one row each. Null keys match
+    nothing there and are spread over all tasks; one count tells whether they repeat.
     """
     rules = applicable(rules, loans)
     scanned = loans.select(
@@ -44,17 +45,21 @@ def with_reasons(loans: DataFrame, rules: Sequence[Rule] = DEFAULT_SUITE) -> Dat
             for c in schemas.LOAN_COLUMNS
         ],
     )
-    labels = [(rule.label, F.when(rule.failure(), F.lit(rule.label))) for rule in rules if rule.is_row_rule]
-    tagged = scanned
+    none = F.array(F.lit(None).cast("string"))
+    failed = [F.when(rule.failure(), F.lit(rule.label)) for rule in rules if rule.is_row_rule]
+    # array_except drops the nulls, and is code-generated.
+    tagged = scanned.select("_raw", F.array_except(F.array(*failed, F.lit(None).cast("string")), none).alias("_reasons"))
     for rule in rules:
         if rule.kind == "unique":
-            keys = repeated_keys(scanned, rule.column).withColumnRenamed("_repeated", f"_rep_{rule.position}")
-            tagged = tagged.join(keys, tagged[rule.column].eqNullSafe(keys["_key"]), "left").drop("_key")
-            labels.append((rule.label, F.when(F.col(f"_rep_{rule.position}"), F.lit(rule.label))))
-    # Labels are placed in sorted order and are distinct, so dropping the nulls
-    # (array_except, code-generated) leaves the sorted distinct reasons.
-    ordered = [expr for _, expr in sorted(labels, key=lambda item: item[0])]
-    reasons = F.array_except(F.array(*ordered), F.array(F.lit(None).cast("string")))
+            value = F.col(f"_raw.{rule.column}")
+            keys = repeated_keys(loans.where(F.col(rule.column).isNotNull()), rule.column).withColumn("_spread", F.lit(0).cast("long"))
+            spread = F.when(value.isNull(), F.xxhash64("_raw")).otherwise(F.lit(0))
+            nulls_repeat = loans.where(F.col(rule.column).isNull()).select(F.count(F.lit(1)) > 1).scalar()
+            tagged = tagged.join(keys, (value == F.col("_key")) & (spread == F.col("_spread")), "left")
+            repeated = F.col("_repeated") | (value.isNull() & nulls_repeat)
+            more = F.array_except(F.array(F.when(repeated, F.lit(rule.label))), none)
+            tagged = tagged.select("_raw", F.concat("_reasons", more).alias("_reasons"))
+    reasons = F.array_sort(F.array_distinct("_reasons"))
     return tagged.select(*[F.col(f"_raw.{c}").alias(c) for c in schemas.LOAN_COLUMNS], reasons.alias("reasons"))
 
 

@@ -132,10 +132,12 @@ def count_rules(
     rules: Sequence[Rule] = DEFAULT_SUITE,
     group_cols: Sequence[str] = (),
     offender_cap: int = OFFENDER_CAP,
+    details: bool = True,
 ) -> DataFrame:
     """Per (group, rule): position, check_name, column_name, checked, failed, offenders.
 
-    Scoped rules with nothing in scope are dropped, as they have no result.
+    Scoped rules with nothing in scope are dropped, as they have no result. Without `details`
+    offenders stay null, which saves a scan for each rule that lists them.
     """
     keys = list(group_cols)
     rules = applicable(rules, loans)
@@ -146,7 +148,7 @@ def count_rules(
     for rule in rules:
         if rule.kind == "unique":
             branches.append(unique_branch_from_counts(unique_counts(loans, rule, keys), rule, keys))
-        elif rule.kind == "allowed_values":
+        elif rule.kind == "allowed_values" and details:
             branches.append(offender_branch_from_values(offender_values(loans, rule, keys), rule, keys, offender_cap))
     if not branches:
         return loans.sparkSession.createDataFrame([], _BRANCH_SCHEMA)
@@ -204,15 +206,18 @@ def run_suite(
     group_cols: Sequence[str] = (),
     table_name: str = schemas.TABLE_NAME,
     keep_position: bool = False,
+    details: bool = True,
 ) -> DataFrame:
     """Run `rules` over scanned loans and return rows of the result history, in suite order.
 
+    Without `details` that column is left out, and offending values aren't looked up.
     `checked_at` is a datetime or a timestamp string; it and `run_id` are stamped
     on every row as literals, so the rows do not change when the plan is re-run.
     """
     rules = list(rules)
-    graded = grade_counts(count_rules(loans, rules, group_cols), rules)
-    return shape_results(graded, run_id, checked_at, group_cols, table_name, keep_position)
+    graded = grade_counts(count_rules(loans, rules, group_cols, details=details), rules)
+    results = shape_results(graded, run_id, checked_at, group_cols, table_name, keep_position)
+    return results if details else results.drop("details")
 
 
 def shape_results(

@@ -120,8 +120,11 @@ def priority_rank(df: DataFrame, seed: int, boundaries: list[int], n: int, key:
     global sort: keys are counted per hash-prefix bucket (at most 2^20
     summary rows), and only keys in the buckets where a boundary falls are
     ranked, by a window, then joined back.
+
+    The keys of `df` are 0 to n - 1, so they are ranked as a bare range: neither the count nor
+    the ranking computes `df`, whatever steps it went through before.
     """
-    keys = df.select(F.col(key).alias("_key"))
+    keys = df.sparkSession.range(n).select(F.col("id").alias("_key"))
     h = F.xxhash64(F.lit(seed), F.col("_key"))
     bits = _bucket_bits(n)
     bucket = F.shiftrightunsigned(h, 64 - bits)

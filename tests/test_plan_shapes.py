@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from loansentry import jobs
-from loansentry.operators import changefeed, history
-from loansentry.sources.tables import read_loans, read_results
+from loansentry.operators import changefeed, history, synthetic
+from loansentry.operators.suite import run_suite
+from loansentry.sources.tables import read_loans, read_results, scan_loans
 from tests.conftest import tables_dir
 
 
@@ -18,10 +21,27 @@ def test_per_group_samples_limit_before_the_shuffle(spark):
 
 
 def test_grouped_offender_lists_limit_before_the_shuffle(spark):
-    plan = _plan(jobs.suite_by_region(spark, tables_dir("sf0.001")))
+    loans = scan_loans(read_loans(spark, tables_dir("sf0.001"))).withColumn("book", F.col("region"))
+    plan = _plan(run_suite(loans, "A0000001", "2027-01-01 00:00:00", group_cols=["book"]))
     assert "WindowGroupLimit" in plan
 
 
+def test_suites_without_details_scan_twice(spark):
+    for job in (jobs.suite_by_region, jobs.suite_by_load_day, jobs.run_configured_suite_job):
+        assert _plan(job(spark, tables_dir("sf0.001"))).count("FileScan") == 2, job.__name__
+
+
+def test_movement_reports_join_once(spark):
+    for job in (jobs.rating_migration_matrix, jobs.status_migration_matrix, jobs.exposure_movement):
+        plan = _plan(job(spark, tables_dir("sf0.001")))
+        assert plan.count("Join") == 1 and plan.count("FileScan") == 2, job.__name__
+
+
+def test_each_injection_adds_one_join(spark):
+    plan = _plan(synthetic.generate_dirty_loans(spark, 5000))
+    assert plan.count("Join") == 4
+
+
 def test_aggregates_combine_before_shuffling(spark):
     for job in (jobs.run_check_suite, jobs.sector_exposure, jobs.code_offenders, jobs.rating_migration_matrix):
         plan = _plan(job(spark, tables_dir("sf0.001")))
