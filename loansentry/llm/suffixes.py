@@ -5,8 +5,8 @@ A byte goes when a string of `length` bytes that covers it also starts in a docu
 Equal strings must meet in one task. Each string is therefore anchored at the 20-byte run in it with the
 smallest hash, wherever it stands; neighbouring strings with the same anchor make one piece of text. Anchors
 that a single document has can't repeat. If all documents have the same piece around an anchor, the first keeps
-it. Only where pieces differ, as at the edges of copied passages, are their strings sorted: by a suffix
-array over the distinct pieces.
+it. Where pieces differ, as at the edges of copied passages, they are cut into parts whose strings all hold the
+same 43 bytes. What shares these with another document is sorted by suffix arrays, in which they are one symbol.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +24,11 @@ from loansentry.llm.tables import documents, stored
 from loansentry.llm.textarrays import U64, Texts, signed, slices
 
 ANCHOR = 20
-# Distinct pieces of one anchor that are sorted together; beyond it, each string is sorted among its equals only.
+# Strings of a part start within so many bytes.
+WIDTH = 8
+# Parts with one core that are sorted together
 CROWD = 4096
-SORTED_BYTES = 1 << 18
+SORTED_SYMBOLS = 1 << 16
 EVERY = -1
 
 
@@ -92,37 +95,49 @@ def suffix_array(text: Sequence[int]) -> list[int]:
     return order
 
 
-def earlier_strings(pieces: list[bytes], owners: np.ndarray, length: int) -> list[int]:
-    """For each piece a bit mask of its strings that a piece with a smaller owner has too."""
-    data = np.concatenate([np.append(np.frombuffer(p, np.uint8).astype(np.int16) + 2, 1) for p in pieces] + [np.zeros(1, np.int16)])
-    sizes = np.array([len(p) + 1 for p in pieces])
+def earlier_strings(left: pa.Array, right: pa.Array, cores: np.ndarray, owners: np.ndarray, width: int) -> np.ndarray:
+    """For each part a bit mask of its strings that a part with a smaller owner has too.
+
+    A part reads left, core, right, where the core counts as one symbol; its strings are its runs of `width`
+    symbols. Equal parts are sorted once.
+    """
+    zero = pa.scalar(b"\0", pa.large_binary())
+    left, right = (side.cast(pa.large_binary()) for side in (left, right))
+    texts = pc.binary_join_element_wise(left, right, pa.scalar(b"", pa.large_binary()), zero)
+    where = pc.binary_length(left).to_numpy(zero_copy_only=False).astype(np.int64)
+    names = pa.table({"text": texts, "core": cores, "where": where, "row": np.arange(len(cores))})
+    once = names.group_by(["text", "core", "where"]).aggregate([("row", "min")])
+    ranks = names.join(once.append_column("part", pa.array(np.arange(len(once)))), ["text", "core", "where"]).sort_by("row")["part"].to_numpy()
+    texts, where = once["text"].combine_chunks(), once["where"].to_numpy()
+    sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
     starts = np.concatenate([[0], np.cumsum(sizes)])
-    order = np.array(suffix_array(data.tolist()))
-    piece = np.searchsorted(starts, order, side="right") - 1
-    offset = order - starts[piece]
-    whole = (piece < len(pieces)) & (offset + length < np.append(sizes, 0)[piece])
-    order, piece, offset = order[whole], piece[whole], offset[whole]
-    if not len(order):
-        return [0] * len(pieces)
+    data = np.append(np.frombuffer(b"".join(texts.to_pylist()), np.uint8).astype(np.int64) + 2, 0)
+    data[starts[:-1] + where] = 258 + np.unique(once["core"].to_numpy(), return_inverse=True)[1]
+    data[starts[1:] - 1] = 1
+    order = np.array(suffix_array(data.tolist()))[1:]
+    part = np.searchsorted(starts, order, side="right") - 1
+    offset = order - starts[part]
+    whole = offset + width < sizes[part]
+    order, part, offset = order[whole], part[whole], offset[whole]
     same = np.ones(len(order) - 1, dtype=bool)
-    for k in range(length):
+    for k in range(width):
         same &= data[order[1:] + k] == data[order[:-1] + k]
     first = np.flatnonzero(np.concatenate([[True], ~same]))
-    low = np.repeat(np.minimum.reduceat(owners[piece], first), np.diff(np.append(first, len(order))))
-    masks = [0] * len(pieces)
-    for p, o in zip(piece[low < owners[piece]].tolist(), offset[low < owners[piece]].tolist(), strict=True):
-        masks[p] |= 1 << o
-    return masks
+    owner = np.full(len(once), np.iinfo(np.int64).max)
+    np.minimum.at(owner, ranks, owners)
+    lowest = np.full((len(once), width), np.iinfo(np.int64).max)
+    lowest[part, offset] = np.repeat(np.minimum.reduceat(owner[part], first), np.diff(np.append(first, len(order))))
+    return ((lowest[ranks] < owners[:, None]).astype(np.int64) << np.arange(width)).sum(axis=1)
 
 
 class Pieces:
-    """The pieces of some texts: anchors, hashes, where they start and end, and each text's first piece."""
+    """The pieces of some texts: anchors and their places, hashes, starts and ends, and each text's first piece."""
 
     def __init__(self, column: pa.Array, length: int):
         self.texts = Texts(column)
         n, wide = len(self.texts.data), length - ANCHOR + 1
         self.anchors = self.keys = np.zeros(0, dtype=U64)
-        self.starts = self.ends = np.zeros(0, dtype=np.int64)
+        self.starts = self.ends = self.places = np.zeros(0, dtype=np.int64)
         if n > length:
             hashes = self.texts.window_hashes(ANCHOR)
             low = (hashes & ~U64((1 << 28) - 1)) | np.arange(len(hashes), dtype=U64)
@@ -144,10 +159,26 @@ class Pieces:
             last = inside.copy()
             last[:-1] &= new[1:] | ~inside[1:]
             self.starts, self.ends = np.flatnonzero(new), np.flatnonzero(last) + length
-            self.anchors, self.keys = hashes[where[self.starts]], self.texts.hashes(self.starts, self.ends)
+            self.places = where[self.starts]
+            self.anchors, self.keys = hashes[self.places], self.texts.hashes(self.starts, self.ends)
         self.first = np.searchsorted(self.starts, self.texts.bounds)
 
 
+def _parts(pieces: DataFrame, length: int) -> DataFrame:
+    """(key, doc_id, at, left, core, right): the pieces, cut by how far before its anchor a string starts.
+
+    Strings of one part start within WIDTH bytes of each other, so they all hold the bytes in the middle, whose
+    hash is the core. Equal strings lie in parts with equal cores. at: where in its piece a part starts.
+    """
+    inner = length - WIDTH + 1
+    cut = pieces.withColumn("before", F.explode(F.sequence(F.lit(0), F.lit(length - ANCHOR), F.lit(WIDTH)))).withColumn("middle", F.col("place") - F.col("before"))
+    cut = cut.withColumn("at", F.greatest(F.lit(0), F.col("middle") - WIDTH + 1)).withColumn("to", F.least(F.octet_length("content") - length, "middle"))
+    part = lambda start, size: F.substring("content", start + 1, size)
+    left, core = part(F.col("at"), F.col("middle") - F.col("at")), F.xxhash64("before", part(F.col("middle"), F.lit(inner)))
+    right = part(F.col("middle") + inner, F.col("to") + length - F.col("middle") - inner)
+    return cut.where("at <= to").select("key", "doc_id", "at", left.alias("left"), core.alias("core"), right.alias("right"))
+
+
 def without_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
     """(doc_id, n_bytes, removed, kept) for each row of docs (doc_id, text).
 
@@ -182,27 +213,31 @@ def without_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
             owner = pa.array(np.repeat(np.arange(len(batch)), [len(r) for r in rows]))
             at, data = np.concatenate(rows).astype(np.int64), pieces.texts.data.tobytes()
             content = pa.array([data[a:b] for a, b in zip(pieces.starts[at], pieces.ends[at], strict=True)], pa.binary())
-            yield pa.RecordBatch.from_pydict({"anchor": signed(pieces.anchors[at]), "key": signed(pieces.keys[at]), "doc_id": batch["doc_id"].take(owner), "content": content})
+            yield pa.RecordBatch.from_pydict({"anchor": signed(pieces.anchors[at]), "key": signed(pieces.keys[at]), "doc_id": batch["doc_id"].take(owner), "place": pieces.places[at] - pieces.starts[at], "content": content})
 
     mixed = known.join(shared.where("size(mixed) > 0").select("doc_id", "mixed"), "doc_id")
-    mixed = stored(mixed.mapInArrow(texts_of, "anchor long, key long, doc_id long, content binary"), "pieces")
-    distinct = mixed.groupBy("anchor", "key").agg(F.min("doc_id").alias("doc_id"), F.first("content").alias("content"))
-    distinct = stored(distinct, "distinct-pieces")
-    crowds = distinct.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    distinct = distinct.join(crowds, "anchor")
-    starts = F.sequence(F.lit(1), F.octet_length("content") - length + 1)
-    alone = distinct.where(F.col("n") > CROWD).select("key", "doc_id", "content", F.explode(starts).alias("at"))
-    alone = alone.select("key", "doc_id", (F.col("at") - 1).alias("at"), F.substring("content", F.col("at"), F.lit(length)).alias("content"))
-    together = distinct.where(F.col("n") <= CROWD).select("key", "doc_id", F.lit(0).alias("at"), "content", F.col("anchor").alias("place"))
-    strings = stored(together.unionAll(alone.select("key", "doc_id", "at", "content", F.xxhash64("content").alias("place"))), "strings")
-    size = strings.agg(F.sum(F.octet_length("content"))).first()[0] or 0
+    mixed = stored(mixed.mapInArrow(texts_of, "anchor long, key long, doc_id long, place long, content binary"), "pieces")
+    distinct = mixed.groupBy("anchor", "key").agg(F.min("doc_id").alias("doc_id"), F.first("place").cast("int").alias("place"), F.first("content").alias("content"))
+    parts = stored(_parts(distinct, length), "parts")
+    crowds = parts.groupBy("core").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n"))
+    parts = stored(parts.join(crowds.where("low < high").select("core", "n"), "core"), "shared-parts")
+    together = parts.where(F.col("n") <= CROWD)
+    size = together.agg(F.sum(F.octet_length("left") + F.octet_length("right") + 2)).first()[0] or 0
 
     def sort(block: pa.Table) -> pa.Table:
-        masks = earlier_strings(block["content"].to_pylist(), block["doc_id"].to_numpy(), length)
-        masks = [m << a for m, a in zip(masks, block["at"].to_pylist(), strict=True)]
-        return pa.table({"key": block["key"], "doc_id": block["doc_id"], "mask": pa.array(masks, pa.int64())}).filter(pa.array([m > 0 for m in masks], pa.bool_()))
+        left, right = (block[c].combine_chunks() for c in ("left", "right"))
+        masks = earlier_strings(left, right, block["core"].to_numpy(), block["doc_id"].to_numpy(), WIDTH) << block["at"].to_numpy()
+        return pa.table({"key": block["key"], "doc_id": block["doc_id"], "mask": masks}).filter(pa.array(masks != 0))
 
-    sorted_ = strings.groupBy(F.pmod("place", F.lit(size // SORTED_BYTES + 1)).alias("block")).applyInArrow(sort, "key long, doc_id long, mask long")
+    sorted_ = together.groupBy(F.pmod("core", F.lit(size // SORTED_SYMBOLS + 1)).alias("block")).applyInArrow(sort, "key long, doc_id long, mask long")
+    # The strings of a crowd meet by their hashes, in an aggregate and a join that no single string can overload.
+    begin = F.explode(F.sequence(F.lit(0), F.octet_length("left") + F.octet_length("right") + 1 - WIDTH))
+    alone = parts.where(F.col("n") > CROWD).withColumn("skip", begin)
+    after = F.substring("right", F.lit(1), WIDTH - 1 - F.octet_length("left") + F.col("skip"))
+    string = F.xxhash64("core", F.octet_length("left") - F.col("skip"), F.substring("left", F.col("skip") + 1, F.octet_length("left")), after)
+    alone = alone.select(string.alias("string"), "key", "doc_id", F.expr("shiftleft(1L, at + skip)").alias("mask"))
+    earliest = alone.groupBy("string").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    sorted_ = sorted_.unionAll(alone.join(earliest, "string").where("doc_id > low").select("key", "doc_id", "mask"))
     marks = shared.select(F.explode("whole").alias("key"), "doc_id", F.lit(EVERY).cast("long").alias("mask"))
     marks = marks.unionAll(later_owners(mixed.select("key", "doc_id")).select("key", "doc_id", F.lit(EVERY).cast("long"))).unionAll(sorted_)
     marks = stored(marks.groupBy("doc_id").agg(F.collect_list(F.struct("key", "mask")).alias("marks")), "marks")

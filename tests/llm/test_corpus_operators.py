@@ -83,19 +83,21 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert {r.component_id for r in found.collect()} == {0}
 
 
-def test_strings_of_earlier_documents_are_removed(docs):
+@pytest.mark.parametrize(("length", "crowd"), [(50, suffixes.CROWD), (50, 0), (71, 2)])
+def test_strings_of_earlier_documents_are_removed(docs, monkeypatch, length, crowd):
+    monkeypatch.setattr(suffixes, "CROWD", crowd)
     seen: set[bytes] = set()
     expected = {}
     for i, text in sorted(known().items()):
         data = (text or "").encode()
-        strings = [data[k : k + 50] for k in range(len(data) - 49)]
+        strings = [data[k : k + length] for k in range(len(data) - length + 1)]
         gone = bytearray(len(data))
         for k, s in enumerate(strings):
             if s in seen:
-                gone[k : k + 50] = b"\1" * 50
+                gone[k : k + length] = b"\1" * length
         seen.update(strings)
         expected[i] = bytes(c for c, g in zip(data, gone, strict=True) if not g)
-    for r in suffixes.without_repeated_strings(docs).collect():
+    for r in suffixes.without_repeated_strings(docs, length).collect():
         if r.doc_id is not None:
             assert bytes(r.kept) == expected[r.doc_id]
             assert r.n_bytes - sum(s.end - s.start for s in r.removed) == len(r.kept)
