@@ -1,7 +1,7 @@
 """Words, lines and shingles of many texts at once, as NumPy arrays over their UTF-8 bytes.
 
-Tasks receive Arrow batches. `slices` cuts them into pieces of a few megabytes of text,
-so that the arrays derived from a piece stay small whatever the batch size; one text longer
+Tasks receive Arrow batches. `slices` cuts them into pieces of a quarter megabyte of text,
+so that the arrays derived from a piece fit the processor's cache whatever the batch size; one text longer
 than that makes a piece of its own. All hashes are 64 bits and the same in every process.
 """
 
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE_BYTES = 1 << 21
+PIECE_BYTES = 1 << 18
 U64 = np.uint64
 # An odd multiplier has an inverse modulo 2**64, which turns prefix sums into hashes of any span.
 BASE = 0x9E3779B97F4A7C15
