@@ -1,7 +1,7 @@
 """Profiling the loan table: per-column statistics, unknown codes, repeated ids.
 
-Each report melts the columns it needs into (column, value) rows and groups
-them, so distinct counts are exact and computed by one partial-aggregating
+Where values are counted, the columns are melted into (column, value) rows and
+grouped, so distinct counts are exact and computed by one partial-aggregating
 shuffle instead of one `count(distinct)` pass per column.
 """
 
@@ -16,44 +16,49 @@ from loansentry.functions import is_blank, nan_to_null
 
 
 def column_profile(loans: DataFrame) -> DataFrame:
-    """Per loan column: rows, nulls (NaN as null), blank texts, exact distinct count, min, max, longest text."""
-    entries = []
-    for f in schemas.RAW_LOANS.fields:
+    """Per loan column: rows, nulls (NaN as null), blank texts, exact distinct count, min, max, longest text.
+
+    All but the distinct counts come from one aggregate over the table; only these need the values grouped.
+    """
+    summaries, values = [], []
+    for position, f in enumerate(schemas.RAW_LOANS.fields):
         numeric = isinstance(f.dataType, T.DoubleType)
-        entries.append(
+        n = nan_to_null(f.name) if numeric else F.lit(None).cast("double")
+        t = F.lit(None).cast("string") if numeric else F.col(f.name)
+        values.append(F.struct(F.lit(f.name).alias("column_name"), t.alias("t"), n.alias("n")))
+        summaries.append(
             F.struct(
+                F.lit(position).alias("position"),
                 F.lit(f.name).alias("column_name"),
-                F.lit(None).cast("string").alias("t") if numeric else F.col(f.name).alias("t"),
-                nan_to_null(f.name).alias("n") if numeric else F.lit(None).cast("double").alias("n"),
+                F.count(F.lit(1)).alias("rows"),
+                F.count_if(t.isNull() & n.isNull()).alias("nulls"),
+                F.count_if(is_blank(t)).alias("empty"),
+                F.min(n).alias("min_num"),
+                F.max(n).alias("max_num"),
+                F.min(t).alias("min_text"),
+                F.max(t).alias("max_text"),
+                F.max(F.char_length(t)).alias("max_length"),
             )
         )
-    melted = loans.select(F.inline(F.array(*entries)))
-    per_value = melted.groupBy("column_name", "t", "n").agg(F.count(F.lit(1)).alias("cnt"))
-    is_null = F.col("t").isNull() & F.col("n").isNull()
-    stats = per_value.groupBy("column_name").agg(
-        F.sum("cnt").alias("rows"),
-        F.coalesce(F.sum(F.when(is_null, F.col("cnt"))), F.lit(0)).alias("nulls"),
-        F.coalesce(F.sum(F.when(is_blank("t"), F.col("cnt"))), F.lit(0)).alias("empty"),
-        F.count_if(~is_null).alias("distinct_values"),
-        F.min("n").alias("min_num"),
-        F.max("n").alias("max_num"),
-        F.min("t").alias("min_text"),
-        F.max("t").alias("max_text"),
-        F.max(F.char_length("t")).cast("int").alias("max_length"),
+    stats = loans.agg(F.array(*summaries).alias("columns")).select(F.inline("columns")).where("rows > 0")
+    distinct = loans.select(F.inline(F.array(*values))).where("t is not null or n is not null").distinct()
+    counts = distinct.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
+    return (
+        stats.join(counts, "column_name", "left")
+        .orderBy("position")
+        .select(
+            "column_name",
+            "rows",
+            "nulls",
+            "empty",
+            F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"),
+            "min_num",
+            "max_num",
+            "min_text",
+            "max_text",
+            "max_length",
+        )
     )
-    order = F.array_position(F.array(*[F.lit(c) for c in schemas.LOAN_COLUMNS]), F.col("column_name"))
-    return stats.select(
-        "column_name",
-        F.col("rows").cast("bigint").alias("rows"),
-        F.col("nulls").cast("bigint").alias("nulls"),
-        F.col("empty").cast("bigint").alias("empty"),
-        F.col("distinct_values").cast("bigint").alias("distinct_values"),
-        "min_num",
-        "max_num",
-        "min_text",
-        "max_text",
-        "max_length",
-    ).orderBy(order)
 
 
 def code_offenders(loans: DataFrame) -> DataFrame:
@@ -73,8 +78,11 @@ def code_offenders(loans: DataFrame) -> DataFrame:
 def duplicate_loan_report(loans: DataFrame) -> DataFrame:
     """Every loan_id (null is one value) on two or more rows, with how its copies differ."""
     others = [c for c in schemas.LOAN_COLUMNS if c != "loan_id"]
+    # Whole rows are shuffled for repeated ids only. Rows without an id stay out of the join, where they would share a task.
+    repeated = loans.where("loan_id is not null").groupBy("loan_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    copies = loans.join(repeated, "loan_id", "left_semi").unionAll(loans.where("loan_id is null"))
     # Exact repeats collapse in the partial aggregate before the shuffle.
-    per_row = loans.groupBy("loan_id", *others).agg(F.count(F.lit(1)).alias("_n"))
+    per_row = copies.groupBy("loan_id", *others).agg(F.count(F.lit(1)).alias("_n"))
     per_id = per_row.groupBy("loan_id").agg(
         F.sum("_n").alias("row_count"),
         F.count(F.lit(1)).alias("distinct_rows"),

@@ -37,6 +37,16 @@ def test_movement_reports_join_once(spark):
         assert plan.count("Join") == 1 and plan.count("FileScan") == 2, job.__name__
 
 
+def test_duplicate_report_groups_whole_rows_of_repeated_ids_only(spark):
+    assert "LeftSemi" in _plan(jobs.duplicate_loan_report(spark, tables_dir("sf0.001")))
+
+
+def test_column_profile_groups_values_by_hash(spark):
+    plan = _plan(jobs.column_profile(spark, tables_dir("sf0.001")))
+    sorted_aggregates = [line for line in plan.splitlines() if "SortAggregate(" in line]
+    assert all("key=[]" in line for line in sorted_aggregates)
+
+
 def test_each_injection_adds_one_join(spark):
     plan = _plan(synthetic.generate_dirty_loans(spark, 5000))
     assert plan.count("Join") == 4
