@@ -492,9 +492,7 @@ def _update_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_check_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_id, checked_at = run_stamp(spark)
     folder = job_folder(spark, tables_dir, "stream_check_suite")
-    for query in stream_quality.start_check_suite(_loan_stream(spark, tables_dir), folder, run_id, checked_at):
-        run_available(query)
-    stream_quality.write_current_results(spark, folder, run_id, checked_at)
+    stream_quality.update_check_suite(_loan_stream(spark, tables_dir), folder, run_id, checked_at)
     return stream_quality.current_results(spark, folder)
 
 

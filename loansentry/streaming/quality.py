@@ -38,7 +38,7 @@ from loansentry.operators.suite import (
     shape_results,
 )
 from loansentry.sources.tables import scan_loans
-from loansentry.streaming.sources import read_batches, write_batch
+from loansentry.streaming.sources import found_files, read_batches, run_available, write_batch
 
 _COUNTS = T.StructType(
     [
@@ -125,16 +125,14 @@ def write_current_results(
     )
 
 
-def start_check_suite(
-    loan_stream: DataFrame, folder: str, run_id: str, checked_at, rules: Sequence[Rule] = DEFAULT_SUITE
-) -> list[StreamingQuery]:
+def start_check_suite(loan_stream: DataFrame, folder: str, rules: Sequence[Rule] = DEFAULT_SUITE) -> list[StreamingQuery]:
     """Start the streaming suite: a partials query and, per uniqueness rule, a first-seen-key query.
 
     Distinct keys are tracked by Spark's streaming deduplication state (one
     entry per key ever seen), so each batch costs work proportional to the
     batch, not to everything seen before. While one query is behind the other
-    the duplicate count would be wrong, so nothing is published meanwhile: call
-    `write_current_results` once both queries have caught up.
+    the duplicate count would be wrong, so nothing is published here:
+    `update_check_suite` does so once both have covered the same files.
     """
     paths = _paths(folder)
     rules = list(rules)
@@ -174,6 +172,23 @@ def start_check_suite(
     return queries
 
 
+def update_check_suite(
+    loan_stream: DataFrame, folder: str, run_id: str, checked_at, rules: Sequence[Rule] = DEFAULT_SUITE
+) -> None:
+    """Process all loan files that have arrived and publish the suite's results over them.
+
+    Each query lists the files for itself, so one that arrives in between may be known to only some of them.
+    A pass in which no query finds anything new proves that all have covered the same files.
+    """
+    found = True
+    while found:
+        queries = start_check_suite(loan_stream, folder, rules)
+        for query in queries:
+            run_available(query)
+        found = any(found_files(query) for query in queries)
+    write_current_results(loan_stream.sparkSession, folder, run_id, checked_at, rules)
+
+
 def current_results(spark: SparkSession, folder: str) -> DataFrame:
     """The results table as last written by the streaming suite."""
     return spark.read.schema(schemas.DQ_RESULTS).parquet(_paths(folder)["results"])

@@ -73,3 +73,8 @@ def run_available(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def found_files(query: StreamingQuery) -> bool:
+    """Whether a query that has ended moved on in any of its sources since it was started."""
+    return any(source.startOffset != source.endOffset for progress in query.recentProgress for source in progress.sources)

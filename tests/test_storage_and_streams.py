@@ -125,11 +125,7 @@ def test_stream_suite_restarts_without_double_counting(spark, scratch, stop_afte
     state = f"{scratch}/state"
 
     def run_streams():
-        for query in stream_quality.start_check_suite(
-            file_stream(spark, inbox, schemas.RAW_LOANS, "raw_loans-*"), state, "S0000001", AT
-        ):
-            run_available(query)
-        stream_quality.write_current_results(spark, state, "S0000001", AT)
+        stream_quality.update_check_suite(file_stream(spark, inbox, schemas.RAW_LOANS, "raw_loans-*"), state, "S0000001", AT)
 
     run_streams()
     _deliver(files[stop_after:], inbox)
@@ -139,6 +135,34 @@ def test_stream_suite_restarts_without_double_counting(spark, scratch, stop_afte
     assert streamed == sorted(run_suite(scan_loans(loans), "S0000001", AT).collect())
 
 
+@pytest.mark.parametrize("behind", [0, 1])
+def test_stream_suite_publishes_only_when_its_queries_agree(spark, scratch, monkeypatch, behind):
+    loans = read_loans(spark, tables_dir("odd"))
+    inbox, state = f"{scratch}/inbox", f"{scratch}/state"
+    os.makedirs(inbox)
+    files = _split_files(spark, loans, f"{scratch}/staging", 3, "raw_loans")
+    _deliver(files[:1], inbox)
+    start, late = stream_quality.start_check_suite, files[1:]
+
+    def one_misses_a_file(*args):
+        queries = start(*args)
+        for query in queries:
+            run_available(query)
+        if late:  # files arrive that only one of the two queries sees in this pass
+            _deliver(late, inbox)
+            late.clear()
+            again = start(*args)
+            again.pop(behind).stop()
+            for query in again:
+                run_available(query)
+        return queries
+
+    monkeypatch.setattr(stream_quality, "start_check_suite", one_misses_a_file)
+    stream_quality.update_check_suite(file_stream(spark, inbox, schemas.RAW_LOANS, "raw_loans-*"), state, "S0000001", AT)
+    streamed = sorted(stream_quality.current_results(spark, state).collect())
+    assert streamed == sorted(run_suite(scan_loans(loans), "S0000001", AT).collect())
+
+
 def test_stream_daily_portfolio_and_merge_match_batch(spark, scratch):
     loans = read_loans(spark, tables_dir("odd"))
     updates = read_updates(spark, tables_dir("odd"))
