@@ -6,6 +6,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -140,6 +141,15 @@ def test_edit_distance_is_that_of_the_table():
         assert lines.edit_distance(a, b) == row[-1]
 
 
+def test_lines_with_a_few_wrong_letters_are_similar():
+    line = "The borrower repaid the whole amount before winter and nobody asked the branch about interest"
+    # Made up for the test: one wrong letter in every fourth word
+    wrong = " ".join(w[:-1] + "q" if i % 4 == 0 else w for i, w in enumerate(line.split()))
+    one, two = np.arange(2)[:1], np.arange(2)[1:]
+    assert lines.similar([line.encode()], [wrong.encode()], one, two, 80).all()
+    assert not lines.similar([line.encode()], [line[::-1].encode()], one, two, 80).any()
+
+
 def test_contained_items_are_those_of_all_pairs(spark, docs):
     texts = known()
     items = [(1, " ".join(words(texts[5])[20:55])), (2, " ".join(words(texts[0])[-70:-20])), (3, "not in any of these texts at all"), (4, None), (5, "Word"), (2, " ".join(words(texts[0])[-70:-20]))]
