@@ -150,6 +150,15 @@ def test_lines_with_a_few_wrong_letters_are_similar():
     assert not lines.similar([line.encode()], [line[::-1].encode()], one, two, 80).any()
 
 
+def test_lines_with_other_numbers_stay(spark):
+    table = "2019 | 4512\n2020 | 9877\n2019 | 4512\n11 222 3333 44 555 loans\n99 876 1204 73 018 loans"
+    found = lines.without_repeated_lines(spark.createDataFrame([(1, table), (2, "2021 | 1306\n2020 | 9877")], "doc_id long, text string"))
+    assert {r.doc_id: (r.text.split("\n"), r.n_removed) for r in found.collect()} == {
+        1: (["2019 | 4512", "2020 | 9877", "11 222 3333 44 555 loans", "99 876 1204 73 018 loans"], 1),
+        2: (["2021 | 1306", ""], 1),
+    }
+
+
 def test_contained_items_are_those_of_all_pairs(spark, docs):
     texts = known()
     items = [(1, " ".join(words(texts[5])[20:55])), (2, " ".join(words(texts[0])[-70:-20])), (3, "not in any of these texts at all"), (4, None), (5, "Word"), (2, " ".join(words(texts[0])[-70:-20]))]
