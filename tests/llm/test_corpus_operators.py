@@ -159,6 +159,23 @@ def test_lines_with_other_numbers_stay(spark):
     }
 
 
+def test_lines_with_changed_words_are_found(spark):
+    draw = random.Random(8)
+    vocabulary = ["".join(draw.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(draw.randrange(2, 9))) for _ in range(3000)]
+    first = [[draw.choice(vocabulary) for _ in range(draw.randrange(10, 31))] for _ in range(300)]
+    second = []
+    for i, line in enumerate(first):
+        second.append(list(line))
+        for k in draw.sample(range(len(line)), 1 + i % 2):
+            second[i][k] = draw.choice(vocabulary)
+    one, two = ([" ".join(line) for line in side] for side in (first, second))
+    alike = {y for y in two if any(5 * lines.edit_distance(x, y) <= max(len(x), len(y)) for x in one)}
+    found = lines.without_repeated_lines(spark.createDataFrame([(1, "\n".join(one)), (2, "\n".join(two))], "doc_id long, text string"))
+    left = {r.doc_id: r.text.split("\n") for r in found.collect()}
+    assert left[1] == one and len(alike) > 200
+    assert not alike & set(left[2]) and set(two) - alike == {y for y in left[2] if y}
+
+
 def test_contained_items_are_those_of_all_pairs(spark, docs):
     texts = known()
     items = [(1, " ".join(words(texts[5])[20:55])), (2, " ".join(words(texts[0])[-70:-20])), (3, "not in any of these texts at all"), (4, None), (5, "Word"), (2, " ".join(words(texts[0])[-70:-20]))]
