@@ -121,6 +121,17 @@ def test_repeated_sentence_runs_leave_all_but_the_first(docs):
     assert found[27].text is None and found[29].text == texts[29]
 
 
+def test_repeated_passages_go_however_they_are_punctuated(spark):
+    draw = random.Random(9)
+    make = lambda n: " ".join(f"w{draw.randrange(10**6)}" for _ in range(n))
+    passage, short, chinese = make(51), make(8) + ". " + make(7) + ".", "".join(chr(draw.randrange(0x4E00, 0x9FA5)) for _ in range(60))
+    hindi = " ".join(make(4) + "\u0964" for _ in range(3))
+    texts = [f"{make(20)} {passage} {make(9)}", f"own start {passage} own end", short, short, f"{chinese}\u3002", f"\u4e00{chinese}\u4e8c", f"{make(3)}. {hindi} {make(5)}", f"Own. {hindi} End."]
+    found = {r.doc_id: r.text for r in sentence_spans.without_repeated_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [found[i] for i in (0, 2, 4, 6)] == texts[::2]
+    assert [found[i] for i in (1, 3, 5, 7)] == ["own start own end", "", "\u4e00\u4e8c", "Own. End."]
+
+
 def test_repeated_lines_leave_all_but_the_first(docs):
     found = {r.doc_id: r for r in lines.without_repeated_lines(docs).collect()}
     texts = known()
