@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -15,7 +16,7 @@ ROWS_AT_ONCE = 512
 
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
-    return np.array([chr(c).isalpha() for c in range(1 << 16)])
+    return np.array([chr(c).isalpha() for c in range(sys.maxunicode + 1)])
 
 
 def ngram_counts(texts: list[str | None], buckets_log2: int, sizes: tuple[int, ...], letters_only: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -28,8 +29,7 @@ def ngram_counts(texts: list[str | None], buckets_log2: int, sizes: tuple[int, .
     codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
     lengths = np.array([len(t.lower()) if letters_only else len(t) for t in texts]) + 1
     row = np.repeat(np.arange(len(texts), dtype=np.int64), lengths)
-    letter = np.ones(len(codes), dtype=bool)
-    letter[codes < 1 << 16] = _letters()[codes[codes < 1 << 16]]
+    letter = _letters()[codes]
     n_letters = np.bincount(row[letter], minlength=len(texts))
     if letters_only:
         keep = letter.copy()

@@ -223,7 +223,7 @@ def test_languages_of_unseen_texts(spark):
     make = lambda n: [(i, " ".join(sentence(draw, lang) for _ in range(3)), lang) for i in range(n) for lang in VOCABULARY]
     schema = "doc_id long, text string, lang string"
     model = language_id.fit(spark.createDataFrame(make(60), schema))
-    unseen = spark.createDataFrame([(i, t, lang) for i, (_, t, lang) in enumerate([*make(20), (0, None, "und"), (0, "12 34", "und")])], schema)
+    unseen = spark.createDataFrame([(i, t, lang) for i, (_, t, lang) in enumerate([*make(20), (0, None, "und"), (0, "12 34", "und"), (0, "\U0001f600 \U0001f680", "und")])], schema)
     found = {r.doc_id: r for r in language_id.predict(unseen, model).collect()}
     assert all(found[r.doc_id].lang_pred == r.lang and 0 <= found[r.doc_id].score <= 1 for r in unseen.collect())
     assert language_id.fit(unseen.limit(0)) is None
