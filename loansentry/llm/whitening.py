@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loansentry.llm.eigenpairs import EPS, largest_eigenpairs
+from loansentry.llm.reductions import added
 from loansentry.llm.tables import stored
 
 SCALE = 256
@@ -72,21 +73,16 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _added(blocks: DataFrame, size: int, columns: int, work: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """The sum of `work`, a (size, columns) array, over all blocks. Spark adds up the tasks' sums, one row a dimension."""
+    """The sum of `work`, a (size, columns) array, over all blocks."""
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def of_task(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         total = np.zeros((size, columns))
         for batch in batches:
             for block in batch["block"]:
                 total += work(np.frombuffer(block.as_buffer(), dtype=np.int64).reshape(-1, size))
-        yield pa.RecordBatch.from_arrays([pa.array(range(size), pa.int32()), *map(pa.array, total.T.copy())], names=["i", *names])
-
-    names = [f"c{k}" for k in range(columns)]
-    parts = blocks.mapInArrow(apply, "i int, " + ", ".join(f"{c} double" for c in names))
-    out = np.zeros((size, columns))
-    for r in parts.groupBy("i").agg(*[F.sum(c).alias(c) for c in names]).collect():
-        out[r.i] = r[1:]
-    return out
+        return total
+
+    return added(blocks, size, columns, of_task)
 
 
 def fit(vectors: DataFrame, components: int = 4) -> Axes | None:
