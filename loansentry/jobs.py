@@ -20,7 +20,24 @@ from pyspark.sql import functions as F
 
 from loansentry import schemas
 from loansentry.functions import iso_date
-from loansentry.operators import approx, changefeed, history, portfolio, profile, quarantine, sampling, synthetic
+from loansentry.operators import (
+    approx,
+    backfill,
+    changefeed,
+    currency,
+    drift,
+    history,
+    hotspots,
+    portfolio,
+    profile,
+    quarantine,
+    sampling,
+    standardise,
+    states,
+    synthetic,
+    trusted,
+    validation,
+)
 from loansentry.operators.configured import run_configured_suite, validate_rule_config
 from loansentry.operators.rules import DEFAULT_SUITE, rules_for
 from loansentry.operators.suite import run_suite
@@ -31,6 +48,7 @@ from loansentry.sources.tables import (
     missing_columns,
     read_loan_files,
     read_loans,
+    read_rates,
     read_results,
     read_rules,
     read_updates,
@@ -46,6 +64,8 @@ DEFAULT_RUN_ID = "A0000001"
 DEFAULT_CHECKED_AT = "2027-01-01 00:00:00"
 DEFAULT_SEED = 42
 DEFAULT_AS_OF = "2026-12-31"
+# The day whose exchange rates the trusted loan book takes.
+DEFAULT_BOOK_DAY = "2027-01-31"
 
 
 def run_stamp(spark: SparkSession) -> tuple[str, dt.datetime]:
@@ -439,6 +459,18 @@ def run_quality_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def backfill_check_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The runs that past load days lack, added to a copy of the history."""
+    logged = read_results(spark, tables_dir)
+    store = LoanStore(spark, job_folder(spark, tables_dir, "backfill_check_history"))
+    store.import_history(logged)
+    return store.backfill(backfill.backfill_check_history(_loans(spark, tables_dir), logged))
+
+
+def check_control_limits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.check_control_limits(read_results(spark, tables_dir))
+
+
 # -- synthetic loans ------------------------------------------------------------------------
 
 
@@ -544,3 +576,59 @@ def customer_rating_dispersion(spark: SparkSession, tables_dir: str) -> DataFram
 
 def status_migration_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changefeed.status_migration_matrix(read_loans(spark, tables_dir), read_updates(spark, tables_dir))
+
+
+# -- standardised, converted and point-in-time loans ---------------------------------------------
+
+
+def standardise_loan_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    mended = standardise.standardise_loans(read_loans(spark, tables_dir))
+    return _write_and_read(mended, job_folder(spark, tables_dir, "standardise_loan_snapshot"))
+
+
+def exposure_in_reporting_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes all loans with their converted amounts, then sums up the active ones."""
+    converted = currency.in_reporting_currency(read_loans(spark, tables_dir), read_rates(spark, tables_dir), DEFAULT_AS_OF)
+    return currency.converted_exposure(_write_and_read(converted, job_folder(spark, tables_dir, "converted_loans")))
+
+
+def loan_state_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    periods = states.loan_state_history(read_loans(spark, tables_dir), read_updates(spark, tables_dir))
+    return _write_and_read(periods, job_folder(spark, tables_dir, "loan_state_history"))
+
+
+def day_end_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    daily = states.day_end_exposure(read_loans(spark, tables_dir), read_updates(spark, tables_dir), read_rates(spark, tables_dir))
+    return _write_and_read(daily, job_folder(spark, tables_dir, "day_end_exposure"))
+
+
+def trusted_loan_book(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes all merged loans with what speaks against them; returns those without a reason."""
+    judged = trusted.judged_loans(
+        read_loans(spark, tables_dir), read_updates(spark, tables_dir), read_rates(spark, tables_dir), DEFAULT_BOOK_DAY
+    )
+    stored = _write_and_read(judged, job_folder(spark, tables_dir, "trusted_loan_book"))
+    return stored.where(F.size("reasons") == 0).drop("reasons")
+
+
+# -- risk scores -----------------------------------------------------------------------------------
+
+
+def pd_score_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.pd_score_validation(changefeed.latest_loan_version(read_loans(spark, tables_dir)))
+
+
+def calibrate_pd_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes every calibrated loan; returns the steps of the calibration."""
+    steps, calibrated = validation.calibration(changefeed.latest_loan_version(read_loans(spark, tables_dir)))
+    calibrated.write.mode("overwrite").parquet(job_folder(spark, tables_dir, "calibrated_loans"))
+    return steps
+
+
+def score_drift_between_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    summaries = drift.score_summaries(read_loans(spark, tables_dir))
+    return drift.score_drift(_write_and_read(summaries, job_folder(spark, tables_dir, "score_summaries")))
+
+
+def failure_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hotspots.failure_hotspots(read_loans(spark, tables_dir))

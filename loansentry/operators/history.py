@@ -312,3 +312,40 @@ def regrade_history(results: DataFrame) -> DataFrame:
             (F.col("status") == expected_status) & (F.col("failure_rate") == expected_rate), F.lit(False)
         ).alias("consistent"),
     )
+
+
+def _median(values: Column) -> Column:
+    """The median of an array without nulls; the mean of the two middle values if their number is even."""
+    ordered = F.array_sort(values)
+    middle = F.size(values) / F.lit(2.0)
+    low, high = F.get(ordered, F.ceil(middle).cast("int") - 1), F.get(ordered, F.floor(middle).cast("int"))
+    return (low + high) / 2
+
+
+def check_control_limits(results: DataFrame, baseline: int = 30, least: int = 10, width: float = 6.0) -> DataFrame:
+    """Each logged failure rate against the median and spread of the same check's earlier runs.
+
+    The limit lies `width` robust standard deviations above the median of the `baseline` latest earlier results; with
+    fewer than `least` of them there is none. A flagged result stays in later baselines, so a lasting change
+    becomes the new normal.
+    """
+    run = Window.partitionBy("run_id")
+    rows = dedupe_history(results).withColumn("_run_time", F.min("checked_at").over(run))
+    # One row per run and check: a window holds `baseline` numbers at a time
+    earlier = Window.partitionBy("check_name", "column_name").orderBy("_run_time", "run_id").rowsBetween(-baseline, -1)
+    rows = rows.withColumn("_rates", F.collect_list("failure_rate").over(earlier))
+    enough = F.size("_rates") >= least
+    rows = rows.withColumn("_median", F.when(enough, _median(F.col("_rates"))))
+    rows = rows.withColumn("_spread", _median(F.transform("_rates", lambda rate: F.abs(rate - F.col("_median")))))
+    limit = F.col("_median") + F.lit(width) * F.lit(1.4826) * F.col("_spread")
+    return rows.select(
+        "run_id",
+        "check_name",
+        "column_name",
+        "failure_rate",
+        F.size("_rates").alias("baseline_results"),
+        F.col("_median").alias("median_rate"),
+        F.when(enough, F.col("_spread")).alias("spread"),
+        F.when(enough, limit).alias("upper_limit"),
+        F.coalesce(enough & (F.col("failure_rate") > limit), F.lit(False)).alias("out_of_control"),
+    )

@@ -40,7 +40,7 @@ def column_profile(loans: DataFrame) -> DataFrame:
                 F.max(F.char_length(t)).alias("max_length"),
             )
         )
-    stats = loans.agg(F.array(*summaries).alias("columns")).select(F.inline("columns")).where("rows > 0")
+    stats = loans.agg(F.array(*summaries).alias("columns")).select(F.inline("columns"))
     distinct = loans.select(F.inline(F.array(*values))).where("t is not null or n is not null").distinct()
     counts = distinct.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
     return (

@@ -80,6 +80,15 @@ DQ_RULES = T.StructType(
     ]
 )
 
+# Daily exchange rates into the reporting currency.
+FX_RATES = T.StructType(
+    [
+        T.StructField("currency", T.StringType()),
+        T.StructField("rate_date", T.DateType()),
+        T.StructField("rate_to_reporting", T.DoubleType()),
+    ]
+)
+
 LOAN_COLUMNS = RAW_LOANS.fieldNames()
 RESULT_COLUMNS = DQ_RESULTS.fieldNames()
 UPDATE_COLUMNS = LOAN_UPDATES.fieldNames()

@@ -20,10 +20,11 @@ from loansentry.functions import nan_to_null
 
 log = logging.getLogger(__name__)
 
-# Partition column of the history layout: "base" for imported history, the
-# run id for every run appended afterwards.
+# Partition column of the history layout: "base" for imported history, "backfill" for
+# the runs of past load days, the run id for every run appended afterwards.
 BATCH_COLUMN = "batch"
 BASE_BATCH = "base"
+BACKFILL_BATCH = "backfill"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -65,6 +66,10 @@ def read_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_declared(spark, table_path(tables_dir, "dq_rules"), schemas.DQ_RULES)
 
 
+def read_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_declared(spark, table_path(tables_dir, "fx_rates"), schemas.FX_RATES)
+
+
 def scan_loans(loans: DataFrame) -> DataFrame:
     """The loans as checks and views see them: NaN in the four double columns becomes null.
 
@@ -126,7 +131,7 @@ class LoanStore:
         return read_declared(self.spark, self.snapshot_path, schemas.RAW_LOANS)
 
     def history(self) -> DataFrame:
-        return read_declared(self.spark, self.history_path, self._history_schema()).drop(BATCH_COLUMN)
+        return self.history_batches().drop(BATCH_COLUMN)
 
     # -- writes -----------------------------------------------------------------
 
@@ -154,7 +159,16 @@ class LoanStore:
             staged = f"{self.root}/_staged_import"
             rows.join(appended, "run_id", "left_anti").select(*rows.columns).write.mode("overwrite").parquet(staged)
             rows = read_declared(self.spark, staged, schemas.DQ_RESULTS)
-        self._write_batches(rows.withColumn(BATCH_COLUMN, F.lit(BASE_BATCH)))
+        self._replace_batch(rows, BASE_BATCH)
+
+    def backfill(self, results: DataFrame) -> DataFrame:
+        """Keep the runs of past load days in one partition of their own, and return them.
+
+        A retry replaces that partition with the same runs, so none is held twice.
+        """
+        self.create_tables()
+        self._replace_batch(conform(results, schemas.DQ_RESULTS), BACKFILL_BATCH)
+        return self.history_batches().where(F.col(BATCH_COLUMN) == BACKFILL_BATCH).drop(BATCH_COLUMN)
 
     def append_results(self, batch: DataFrame) -> bool:
         """Append a batch of results; refuse it when one of its run ids is logged already.
@@ -171,7 +185,8 @@ class LoanStore:
 
     def history_batches(self) -> DataFrame:
         """The history with the partition (batch) each row is stored in."""
-        return read_declared(self.spark, self.history_path, self._history_schema())
+        stored = read_declared(self.spark, self.history_path, self._history_schema())
+        return stored.dropna("all", subset=schemas.RESULT_COLUMNS)
 
     def dedupe_history(self) -> None:
         """Reduce identical repeated rows to one copy, partition by partition.
@@ -188,6 +203,14 @@ class LoanStore:
         deduped.write.mode("overwrite").partitionBy(BATCH_COLUMN).parquet(staged)
         self._write_batches(read_declared(self.spark, staged, self._history_schema()))
 
+    def _replace_batch(self, rows: DataFrame, batch: str) -> None:
+        """Replace one partition, also by no rows at all.
+
+        An overwrite leaves partitions alone for which it has no rows, so a row of nulls, which readers skip, is always written.
+        """
+        marker = self.spark.createDataFrame([tuple([None] * len(schemas.RESULT_COLUMNS))], schemas.DQ_RESULTS)
+        self._write_batches(rows.unionByName(marker).withColumn(BATCH_COLUMN, F.lit(batch)))
+
     def _write_batches(self, rows: DataFrame) -> None:
         # Rows of a batch go to as many tasks, and files, as their size asks for.
         (
