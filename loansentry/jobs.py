@@ -542,8 +542,8 @@ def stream_load_quality_by_hour(spark: SparkSession, tables_dir: str) -> DataFra
 
 def stream_merge_loan_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = job_folder(spark, tables_dir, "stream_merge_loan_updates")
-    run_available(stream_changefeed.start_merge(read_loans(spark, tables_dir), _update_stream(spark, tables_dir), folder))
-    return stream_changefeed.merged_table(spark, folder)
+    run_available(stream_changefeed.start_merge(_update_stream(spark, tables_dir), folder))
+    return stream_changefeed.merged_table(read_loans(spark, tables_dir), folder)
 
 
 def stream_update_counts_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:

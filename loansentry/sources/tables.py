@@ -171,7 +171,7 @@ class LoanStore:
         return self.history_batches().where(F.col(BATCH_COLUMN) == BACKFILL_BATCH).drop(BATCH_COLUMN)
 
     def append_results(self, batch: DataFrame) -> bool:
-        """Append a batch of results; refuse it when one of its run ids is logged already.
+        """Append a batch of results, repeated rows once; refuse it when one of its run ids is logged already.
 
         Each run lands in its own partition directory, committed by one rename,
         so a retried append finds the run present and writes nothing again.
@@ -180,7 +180,8 @@ class LoanStore:
         if not self.logged_run_ids(batch).isEmpty():
             log.warning("run already logged in %s; nothing appended", self.history_path)
             return False
-        self._write_batches(conform(batch, schemas.DQ_RESULTS).withColumn(BATCH_COLUMN, F.col("run_id")))
+        rows = conform(batch, schemas.DQ_RESULTS).dropDuplicates()
+        self._write_batches(rows.withColumn(BATCH_COLUMN, F.col("run_id")))
         return True
 
     def history_batches(self) -> DataFrame:
@@ -189,19 +190,16 @@ class LoanStore:
         return stored.dropna("all", subset=schemas.RESULT_COLUMNS)
 
     def dedupe_history(self) -> None:
-        """Reduce identical repeated rows to one copy, partition by partition.
+        """Reduce identical repeated rows to one copy; rows that differ in any column all stay.
 
-        A retried append repeats rows inside one run's partition, so each
-        partition is deduplicated on its own and swapped in by a dynamic
-        partition overwrite. Each swap is one directory commit: a stop part-way
-        leaves some partitions deduplicated and the rest as they were, both
-        valid histories, and running it again finishes the job.
+        Only imported history can hold repeats, as runs appended here are written without any. So runs that exist
+        nowhere else are never rewritten, and a stop part-way costs no more than importing the history again.
         """
         staged = f"{self.root}/_staged_history"
-        deduped = self.history_batches().dropDuplicates([BATCH_COLUMN, "run_id", "check_name", "column_name"])
+        imported = self.history_batches().where(F.col(BATCH_COLUMN) == BASE_BATCH).drop(BATCH_COLUMN)
         # Stage first: a table cannot be overwritten while it is being read.
-        deduped.write.mode("overwrite").partitionBy(BATCH_COLUMN).parquet(staged)
-        self._write_batches(read_declared(self.spark, staged, self._history_schema()))
+        imported.dropDuplicates().write.mode("overwrite").parquet(staged)
+        self._replace_batch(read_declared(self.spark, staged, schemas.DQ_RESULTS), BASE_BATCH)
 
     def _replace_batch(self, rows: DataFrame, batch: str) -> None:
         """Replace one partition, also by no rows at all.

@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 NAMESPACE = "loansentry"
 # Version of the layout of written tables and streaming state; a new layout gets
 # new folders, so progress written in an older layout is never misread.
-LAYOUT_VERSION = "layout-1"
+LAYOUT_VERSION = "layout-2"
 
 
 def shared_root(spark: SparkSession) -> str:

@@ -4,8 +4,8 @@
   (last event, last DELETE, latest setter of each value column) is a stateful
   streaming aggregation; its aggregates ignore arrival order and repeated
   copies, so late and redelivered events land where their event time puts
-  them. Each batch rewrites only the loan_id buckets it touched, and the table
-  equals the batch merge over all events seen.
+  them. Each batch writes the states of the loans it touched and no others; the merged table
+  is the snapshot with the latest states laid over it, and equals the batch merge over all events seen.
 * `start_update_counts`: hourly event-time counts by operation and new status,
   late events included, redelivered copies once (streaming deduplication on
   update_id, then aggregation), and distinct loans per hour from a second
@@ -22,65 +22,35 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from loansentry import schemas
 from loansentry.functions.columns import epoch_micros_to_ntz, ntz_to_epoch_micros
 from loansentry.operators.changefeed import loan_event_state, merge_with_state
-from loansentry.streaming.sources import read_batches, write_batch
+from loansentry.streaming.sources import BATCH_COLUMN, read_batches, write_batch
 
 
 def _hour(c: str) -> F.Column:
     return F.date_trunc("hour", F.col(c)).cast(T.TimestampNTZType())
 
 
-MERGED_BUCKETS = 64
+def _state_schema(spark: SparkSession) -> T.StructType:
+    return loan_event_state(spark.createDataFrame([], schemas.LOAN_UPDATES)).schema
 
 
-def _bucket(c: str, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(c)), F.lit(buckets)).cast("int")
+def start_merge(update_stream: DataFrame, folder: str) -> StreamingQuery:
+    """Follow the change feed; `merged_table` then gives the loans as it leaves them.
 
-
-def start_merge(loans: DataFrame, update_stream: DataFrame, folder: str, buckets: int = MERGED_BUCKETS) -> StreamingQuery:
-    """Apply the change feed to `loans` continuously; the merged table is `<folder>/current`.
-
-    The per-loan event state is a stateful aggregation in update mode, so each
-    batch hands over only the loans its events touched. The merged table is
-    partitioned by a hash bucket of loan_id; a batch recomputes its touched
-    loans from the snapshot and their state and rewrites only the buckets they
-    fall in. A touched loan's row depends only on the snapshot and its state,
-    so replaying a batch after a failure writes the same rows again.
+    The event state of each loan is a stateful aggregation in update mode, so a batch hands over, and writes, only the
+    loans that its events touched. It writes them to a partition of its own. What a stopped batch leaves behind is replaced when
+    the batch is replayed, and nothing written before is ever changed.
     """
     root = folder.rstrip("/")
-    current = f"{root}/current"
-    staged = f"{root}/staged"
-    spark = loans.sparkSession
-    state = loan_event_state(update_stream)
-
-    def write_buckets(rows: DataFrame, path: str, dynamic: bool) -> None:
-        writer = rows.hint("rebalance", "_bucket").write.mode("overwrite")
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("_bucket").parquet(path)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if batch_id == 0:
-            # The whole merge at once, also when a first batch was stopped part-way.
-            full = merge_with_state(loans, batch).withColumn("_bucket", _bucket("loan_id", buckets))
-            write_buckets(full, current, dynamic=False)
-            return
-        # The batch's state rows are read three times below; keep them instead of recomputing.
-        touched = batch.withColumn("_bucket", _bucket("loan_id", buckets)).persist()
-        keys = touched.select("loan_id", "_bucket")
-        base = loans.join(keys.select("loan_id"), "loan_id", "left_semi")
-        fresh = merge_with_state(base, touched.drop("_bucket")).withColumn("_bucket", _bucket("loan_id", buckets))
-        # At most `buckets` rows: broadcasting the touched bucket ids is bounded.
-        kept = spark.read.parquet(current).join(F.broadcast(keys.select("_bucket").distinct()), "_bucket", "left_semi")
-        kept = kept.join(keys.select("loan_id"), "loan_id", "left_anti")
-        # Stage first: a table cannot be overwritten while it is being read.
-        write_buckets(kept.unionByName(fresh), staged, dynamic=False)
-        write_buckets(spark.read.parquet(staged), current, dynamic=True)
-        touched.unpersist()
+        write_batch(batch, f"{root}/states", batch_id)
 
     return (
-        state.writeStream.outputMode("update")
+        loan_event_state(update_stream)
+        .writeStream.outputMode("update")
         .foreachBatch(process)
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
@@ -88,9 +58,15 @@ def start_merge(loans: DataFrame, update_stream: DataFrame, folder: str, buckets
     )
 
 
-def merged_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The merged loan table as last written by `start_merge`."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/current").drop("_bucket")
+def merged_table(loans: DataFrame, folder: str) -> DataFrame:
+    """`loans` with the change feed applied, as far as `start_merge` has followed it."""
+    spark = loans.sparkSession
+    schema = _state_schema(spark)
+    written = read_batches(spark, f"{folder.rstrip('/')}/states", schema)
+    # A later batch's state of a loan covers all its events so far
+    values = F.struct(*[c for c in schema.fieldNames() if c != "loan_id"])
+    latest = written.groupBy("loan_id").agg(F.max_by(values, BATCH_COLUMN).alias("state"))
+    return merge_with_state(loans, latest.select("loan_id", "state.*"))
 
 
 def start_update_counts(update_stream: DataFrame, folder: str) -> list[StreamingQuery]:

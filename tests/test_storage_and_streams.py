@@ -174,8 +174,35 @@ def test_stream_daily_portfolio_and_merge_match_batch(spark, scratch):
     daily = stream_quality.current_table(spark, f"{scratch}/daily")
     assert sorted(map(str, daily.collect())) == sorted(map(str, portfolio.daily_portfolio(scan_loans(loans)).collect()))
     upd_stream = file_stream(spark, inbox, schemas.LOAN_UPDATES, "loan_updates-*")
-    run_available(stream_changefeed.start_merge(loans, upd_stream, f"{scratch}/merge"))
-    merged = stream_changefeed.merged_table(spark, f"{scratch}/merge")
+    run_available(stream_changefeed.start_merge(upd_stream, f"{scratch}/merge"))
+    merged = stream_changefeed.merged_table(loans, f"{scratch}/merge")
+    assert sorted(map(str, merged.collect())) == sorted(map(str, changefeed.merge_loan_updates(loans, updates).collect()))
+
+
+@pytest.mark.parametrize("lost", ["all", "some"])
+def test_merge_survives_a_stop_while_a_batch_is_written(spark, scratch, lost):
+    loans, updates = read_loans(spark, tables_dir("odd")), read_updates(spark, tables_dir("odd"))
+    inbox, folder = f"{scratch}/inbox", f"{scratch}/merge"
+    os.makedirs(inbox)
+    files = _split_files(spark, updates, f"{scratch}/staging", 3, "loan_updates")
+
+    def follow():
+        run_available(stream_changefeed.start_merge(file_stream(spark, inbox, schemas.LOAN_UPDATES), folder))
+
+    for k, part in enumerate(files):
+        _deliver([part], inbox)
+        follow()
+        sizes = spark.read.parquet(f"{folder}/states").groupBy("batch_id").count().collect()
+        # A batch writes the loans that its events name, and no others
+        assert {r.batch_id: r["count"] for r in sizes}[k] == spark.read.parquet(part[0]).where("loan_id is not null").select("loan_id").distinct().count()
+    # As if the last batch had been stopped: not committed, its files missing in whole or in part
+    for path in glob.glob(f"{folder}/checkpoint/commits/*2*") + glob.glob(f"{folder}/checkpoint/commits/.2*"):
+        os.remove(path)
+    written = sorted(glob.glob(f"{folder}/states/batch_id=2/part-*"))
+    for path in written if lost == "all" else written[::2]:
+        os.remove(path)
+    follow()
+    merged = stream_changefeed.merged_table(loans, folder)
     assert sorted(map(str, merged.collect())) == sorted(map(str, changefeed.merge_loan_updates(loans, updates).collect()))
 
 
