@@ -57,6 +57,7 @@ from loansentry.sources.tables import (
 )
 from loansentry.sources.workspace import job_folder
 from loansentry.streaming import changefeed as stream_changefeed
+from loansentry.streaming import merged_suite
 from loansentry.streaming import quality as stream_quality
 from loansentry.streaming.sources import run_available, table_stream
 
@@ -546,6 +547,14 @@ def stream_merge_loan_updates(spark: SparkSession, tables_dir: str) -> DataFrame
     return stream_changefeed.merged_table(read_loans(spark, tables_dir), folder)
 
 
+def stream_suite_on_merged_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    folder = job_folder(spark, tables_dir, "stream_suite_on_merged_loans")
+    loans = read_loans(spark, tables_dir)
+    merged_suite.count_snapshot(loans, folder)
+    run_available(merged_suite.start_merged_suite(loans, _update_stream(spark, tables_dir), folder))
+    return merged_suite.daily_results(spark, folder)
+
+
 def stream_update_counts_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = job_folder(spark, tables_dir, "stream_update_counts_by_hour")
     for query in stream_changefeed.start_update_counts(_update_stream(spark, tables_dir), folder):

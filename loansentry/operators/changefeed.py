@@ -12,7 +12,7 @@ hash-partitioned by loan_id, so their joins reuse that partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loansentry import schemas
@@ -73,15 +73,15 @@ def latest_update_per_loan(updates: DataFrame) -> DataFrame:
     )
 
 
-def loan_event_state(updates: DataFrame) -> DataFrame:
-    """Per loan: last event, last DELETE, and per value column the latest UPSERT that set it."""
+def loan_event_state(updates: DataFrame, keys: tuple[str, ...] = ("loan_id",)) -> DataFrame:
+    """Per loan (or finer `keys`): last event, last DELETE, and per value column the latest UPSERT that set it."""
     order = _event_order()
     aggs = [F.max(order).alias("_last"), F.max(F.when(_delete(), order)).alias("_last_delete")]
     for c in VALUE_COLUMNS:
         setter = F.when(_upsert() & F.col(c).isNotNull(), order)
         aggs.append(F.max(setter).alias(f"_{c}_at"))
         aggs.append(F.max_by(F.col(c), setter).alias(f"_{c}_value"))
-    return updates.where(F.col("loan_id").isNotNull()).groupBy("loan_id").agg(*aggs)
+    return updates.where(F.col("loan_id").isNotNull()).groupBy(*keys).agg(*aggs)
 
 
 def merge_loan_updates(loans: DataFrame, updates: DataFrame) -> DataFrame:
@@ -99,11 +99,12 @@ def merge_with_state(loans: DataFrame, state: DataFrame) -> DataFrame:
     return _overlaid(loans, state).where("_present").select(*schemas.LOAN_COLUMNS, "last_event_time")
 
 
-def _overlaid(loans: DataFrame, state: DataFrame) -> DataFrame:
+def _overlaid(loans: DataFrame, state: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
     """Every loan of the snapshot or the feed after the feed, beside what it was before.
 
     `_present` tells whether the feed leaves the loan in the book, `_in_base` whether the snapshot has
     it; `_before_<column>` holds the snapshot's value. So a report on what moved needs no second join.
+    carried: further columns of `state` to keep.
     """
     base = latest_loan_version(loans).withColumn("_in_base", F.lit(True))
     joined = base.join(state, "loan_id", "full_outer")
@@ -130,9 +131,30 @@ def _overlaid(loans: DataFrame, state: DataFrame) -> DataFrame:
         present.alias("_present"),
         F.col("_in_base").isNotNull().alias("_in_base"),
         *[F.col(c).alias(f"_before_{c}") for c in VALUE_COLUMNS],
+        *carried,
     )
 
 
+def loan_versions_by_day(loans: DataFrame, updates: DataFrame) -> DataFrame:
+    """What each loan is from each `feed_day` on that brings events for it, until `until`, its next such day.
+
+    A day's version has all events that arrived up to it applied, in the order in which they happened. A loan that a
+    day leaves deleted has no version. The snapshot's version of every loan has a null feed_day.
+    """
+    per_day = loan_event_state(updates, ("loan_id", "feed_day"))
+    so_far = Window.partitionBy("loan_id").orderBy("feed_day").rowsBetween(Window.unboundedPreceding, 0)
+    state = [F.max(c).over(so_far).alias(c) for c in ("_last", "_last_delete")]
+    for c in VALUE_COLUMNS:
+        newest = F.max(F.when(F.col(f"_{c}_at").isNotNull(), F.struct(F.col(f"_{c}_at").alias("at"), F.col(f"_{c}_value").alias("v")))).over(so_far)
+        state += [newest["at"].alias(f"_{c}_at"), newest["v"].alias(f"_{c}_value")]
+    following = F.lead("feed_day").over(Window.partitionBy("loan_id").orderBy("feed_day")).alias("until")
+    changed = _overlaid(loans, per_day.select("loan_id", "feed_day", following, *state), ("feed_day", "until"))
+    changed = changed.where("_present and feed_day is not null").select(*schemas.LOAN_COLUMNS, "feed_day", "until")
+    first = per_day.groupBy("loan_id").agg(F.min("feed_day").alias("until"))
+    start = latest_loan_version(loans).join(first, "loan_id", "left").withColumn("feed_day", F.lit(None).cast("date"))
+    return changed.unionByName(start)
+
+
 def deleted_loans(loans: DataFrame, updates: DataFrame) -> DataFrame:
     """Loans of the snapshot whose last event is a DELETE, with their state just before it."""
     base = latest_loan_version(loans).select("loan_id", "status", "exposure_at_default")

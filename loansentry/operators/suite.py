@@ -8,7 +8,7 @@ Plan shape, for any number of rules over a loan table:
    a PASS row per rule.
 2. Uniqueness: `groupBy(key).count()` over the key column alone; the
    map-side combine absorbs a hot key, and the count is exact.
-3. Offender lists of allowed-value rules: distinct offending values, the
+3. Offender lists of allowed-value rules, all from one scan: distinct offending values, the
    smallest few per group (a per-partition group limit runs before the
    shuffle), collected into a sorted array.
 
@@ -113,6 +113,32 @@ def offender_branch_from_values(values: DataFrame, rule: Rule, keys: list[str],
     )
 
 
+def offender_branch(loans: DataFrame, rules: Sequence[Rule], keys: list[str], cap: int = OFFENDER_CAP) -> DataFrame | None:
+    """The offender lists of all allowed-values rules from one scan: per group and rule, its smallest `cap` + 1 values."""
+    listed = [rule for rule in rules if rule.kind == "allowed_values"]
+    if not listed:
+        return None
+    labels = ["position", "check_name", "column_name"]
+    entries = [
+        F.struct(
+            F.lit(rule.position).alias("position"),
+            F.lit(rule.check_name).alias("check_name"),
+            F.lit(rule.column).alias("column_name"),
+            F.when(rule.failure(), F.col(rule.column)).alias("_value"),
+        )
+        for rule in listed
+    ]
+    values = loans.select(*keys, F.inline(F.array(*entries))).where("_value is not null").distinct()
+    w = Window.partitionBy(*keys, "position").orderBy("_value")
+    few = values.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= cap + 1)
+    return few.groupBy(*keys, *labels).agg(
+        F.lit(False).alias("scoped"),
+        F.lit(0).cast("bigint").alias("checked"),
+        F.lit(0).cast("bigint").alias("failed"),
+        F.sort_array(F.collect_list("_value")).alias("offenders"),
+    )
+
+
 def fold_branches(branches: list[DataFrame], keys: list[str]) -> DataFrame:
     """Combine branch rows per (group, rule); drop scoped rules with nothing in scope."""
     union = branches[0]
@@ -137,7 +163,7 @@ def count_rules(
     """Per (group, rule): position, check_name, column_name, checked, failed, offenders.
 
     Scoped rules with nothing in scope are dropped, as they have no result. Without `details`
-    offenders stay null, which saves a scan for each rule that lists them.
+    offenders stay null, which saves a scan.
     """
     keys = list(group_cols)
     rules = applicable(rules, loans)
@@ -148,8 +174,9 @@ def count_rules(
     for rule in rules:
         if rule.kind == "unique":
             branches.append(unique_branch_from_counts(unique_counts(loans, rule, keys), rule, keys))
-        elif rule.kind == "allowed_values" and details:
-            branches.append(offender_branch_from_values(offender_values(loans, rule, keys), rule, keys, offender_cap))
+    offenders = offender_branch(loans, rules, keys, offender_cap) if details else None
+    if offenders is not None:
+        branches.append(offenders)
     if not branches:
         return loans.sparkSession.createDataFrame([], _BRANCH_SCHEMA)
     return fold_branches(branches, keys)

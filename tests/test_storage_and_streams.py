@@ -215,8 +215,8 @@ def test_plans_stay_on_the_jvm(spark):
         plan = job(spark, folder)._jdf.queryExecution().executedPlan().toString()
         assert "Python" not in plan and "ArrowEval" not in plan
     suite_plan = jobs.run_check_suite(spark, folder)._jdf.queryExecution().executedPlan().toString()
-    # one scan for the fused row rules, one for the key, one per offender list
-    assert suite_plan.count("FileScan parquet") == 4
+    # one scan for the fused row rules, one for the key, one for all offender lists
+    assert suite_plan.count("FileScan parquet") == 3
 
 
 def test_loading_files_without_a_declared_column_names_it(spark, scratch):
