@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loansentry.llm.grouping import linked_groups
+from loansentry.llm.reductions import key_filter, passing
 from loansentry.llm.tables import documents, stored
 from loansentry.llm.textarrays import U64, Texts, distinct, mix, runs, seeds, signed, slices
 
@@ -100,16 +101,23 @@ def estimated_similarity(p: str, q: str) -> Column:
 
 
 def full_sets(ids: DataFrame, docs: DataFrame, words: int) -> DataFrame:
-    """(id, content) for doc_ids (id): the set's hashes in ascending order."""
+    """(id, content) for doc_ids (id): the set's hashes in ascending order.
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in slices(batches):
-            values, starts = shingle_sets(piece["text"], words)
-            data = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts) - 1, [None, pa.py_buffer((starts * 8).astype(np.int64)), pa.py_buffer(values)])
-            yield pa.RecordBatch.from_pydict({"id": piece["id"], "content": data.cast(pa.binary())})
+    Texts are cut where they are read, and only sets that may be wanted are shuffled.
+    """
+    key = F.xxhash64("id").alias("key")
+    shared = docs.sparkSession.sparkContext.broadcast(key_filter(ids.select(key)))
 
-    wanted = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(ids, "id", "left_semi").dropDuplicates(["id"])
-    return wanted.mapInArrow(sets, "id long, content binary")
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            wanted = batch.filter(pa.array(passing(shared.value, batch["key"].to_numpy())))
+            for piece in slices([wanted]):
+                values, starts = shingle_sets(piece["text"], words)
+                data = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts) - 1, [None, pa.py_buffer((starts * 8).astype(np.int64)), pa.py_buffer(values)])
+                yield pa.RecordBatch.from_pydict({"id": piece["id"], "content": data.cast(pa.binary())})
+
+    known = docs.select(F.col("doc_id").cast("long").alias("id"), "text").where("id is not null")
+    return known.select("id", "text", key).mapInArrow(sets, "id long, content binary").join(ids, "id", "left_semi").dropDuplicates(["id"])
 
 
 def similar(left: Sequence[bytes], right: Sequence[bytes], percent: int) -> np.ndarray:
