@@ -16,9 +16,11 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loansentry.llm.reductions import key_filter, passing
 from loansentry.llm.repeats import later_owners
 from loansentry.llm.tables import documents, stored
 from loansentry.llm.textarrays import U64, Texts, signed, slices
@@ -190,17 +192,21 @@ def without_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
     named = docs.select(F.col("doc_id").cast("long"), "text")
     known = named.where("doc_id is not null")
 
-    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def anchors(batches: Iterator[pa.RecordBatch], shared: Broadcast | None = None) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             pieces = Pieces(batch["text"], length)
             owner = pa.array(np.repeat(np.arange(len(batch)), np.diff(pieces.first)))
-            yield pa.RecordBatch.from_pydict({"anchor": signed(pieces.anchors), "piece": signed(pieces.keys), "doc_id": batch["doc_id"].take(owner)})
+            found = pa.RecordBatch.from_pydict({"anchor": signed(pieces.anchors), "piece": signed(pieces.keys), "doc_id": batch["doc_id"].take(owner)})
+            yield found.filter(pa.array(passing(shared.value, pieces.anchors))) if shared else found
 
     items = known.mapInArrow(anchors, "anchor long, piece long, doc_id long")
     shared = items.groupBy("anchor").agg(
         F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.min("piece").alias("one"), F.max("piece").alias("other")
     )
-    shared = shared.where("low < high").select("anchor", "low", (F.col("one") != F.col("other")).alias("differs"))
+    shared = stored(shared.where("low < high").select("anchor", "low", (F.col("one") != F.col("other")).alias("differs")), "shared-anchors")
+    # Most anchors belong to a single document; their rows need not be shuffled again
+    bits = docs.sparkSession.sparkContext.broadcast(key_filter(shared.select("anchor")))
+    items = known.mapInArrow(lambda batches: anchors(batches, bits), "anchor long, piece long, doc_id long")
     shared = items.select("anchor", "doc_id").join(shared, "anchor").where("differs or doc_id > low")
     shared = stored(shared.groupBy("doc_id").agg(F.collect_set(F.when(~F.col("differs"), F.col("anchor"))).alias("whole"), F.collect_set(F.when(F.col("differs"), F.col("anchor"))).alias("mixed")), "anchors")
 
