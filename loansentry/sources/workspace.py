@@ -2,8 +2,8 @@
 
 Jobs write into the shared folder the cluster names in `spark.checkpoint.dir`
 (the same folder Spark uses to cut lineage), so that every executor and a
-restarted driver see the same files. Where that setting is absent, the
-session's warehouse folder is used and becomes the checkpoint folder too.
+restarted driver see the same files. Where that setting is absent, a session on a single
+machine uses its warehouse folder, which becomes the checkpoint folder too; on a cluster it is an error.
 Each input folder gets its own namespace, so jobs over different inputs never
 overwrite each other's tables.
 """
@@ -26,6 +26,8 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     root = f"{warehouse}/{NAMESPACE}-work"
     spark.conf.set("spark.checkpoint.dir", root)
