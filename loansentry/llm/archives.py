@@ -5,20 +5,26 @@ version 2. Each record's content has exactly the length that its header line dec
 than ARC has, so record identifiers, dates, types and digests are derived from what is there; the same
 archive always gives the same identifiers, which makes a repeated task harmless.
 
-Files are read whole by one task each, so they should stay within some hundred megabytes.
+Files may be compressed with gzip. Each is read whole by one task, so they should stay within some hundred megabytes.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import uuid
 from collections.abc import Callable, Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loansentry.llm.reductions import key_filter, passing
+from loansentry.llm.tables import stored
+
+GZIP = b"\x1f\x8b"
 BATCH_BYTES = 1 << 23
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = "record_type string, record_id string, target_uri string, ip string, warc_date string, content_type string, payload_digest string, payload_bytes long"
@@ -113,8 +119,8 @@ def _read(spark: SparkSession, path: str, parse: Callable[[bytes], Iterator[dict
         kinds = pa.schema([(n, types.get(n, pa.string())) for n in names])
         for batch in batches:
             for content in batch["content"]:
-                rows, size = [], 0
-                for record in parse(content.as_py()):
+                rows, size, data = [], 0, content.as_py()
+                for record in parse(gzip.decompress(data) if data.startswith(GZIP) else data):
                     rows.append(record)
                     size += len(record["block"])
                     if size >= BATCH_BYTES:
@@ -137,17 +143,28 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_warc(records: DataFrame, path: str, rank: Column, records_per_file: int = 1000) -> None:
-    """Write records as of `read_arc` to WARC files under `path`, equal payloads once.
+    """Write records as of `read_arc` to gzipped WARC files under `path`, equal payloads once.
 
     Of the records with equal payloads the one of the highest rank keeps its payload (all of them, if several
     have that rank); the others become revisits that refer to it and keep the HTTP header only.
-    A null rank is the lowest.
+    A null rank is the lowest. Repeated records are written as often as they come; without records there are no files to read.
+
+    Who refers to whom is decided on digests alone. Only records whose payload may be a repeated one are shuffled.
     """
     ranked = records.withColumn("rank", F.coalesce(rank.cast("long"), F.lit(-(1 << 63))))
     original = F.max_by(F.struct("record_id", "target_uri", "warc_date"), F.struct("rank", "record_id"))
-    originals = ranked.groupBy(F.col("payload_digest").alias("digest")).agg(F.max("rank").alias("top"), original.alias("original"))
-    both = ranked.join(originals, F.col("payload_digest") == F.col("digest"))
-    again = F.col("rank") < F.col("top")
+    originals = ranked.groupBy(F.col("payload_digest").alias("digest")).agg(F.min("rank").alias("bottom"), F.max("rank").alias("top"), original.alias("original"))
+    originals = stored(originals.where("bottom < top").select("digest", "top", "original"), "originals")
+    shared = records.sparkSession.sparkContext.broadcast(key_filter(originals.select(F.xxhash64("digest").alias("key"))))
+
+    @F.pandas_udf("boolean")
+    def may_repeat(keys: pd.Series) -> pd.Series:
+        return pd.Series(passing(shared.value, keys.to_numpy()))
+
+    repeats = may_repeat(F.xxhash64("payload_digest"))
+    alone = ranked.where(~repeats).withColumns({c: F.lit(None).cast(originals.schema[c].dataType) for c in originals.columns})
+    both = alone.unionByName(ranked.where(repeats).join(originals, F.col("payload_digest") == F.col("digest"), "left"))
+    again = F.coalesce(F.col("rank") < F.col("top"), F.lit(False))
     block = F.when(again, F.col("http_header")).otherwise(F.col("block"))
     fields = {
         "WARC-Type": F.when(again, F.lit("revisit")).otherwise(F.col("record_type")),
@@ -167,4 +184,4 @@ def write_warc(records: DataFrame, path: str, rank: Column, records_per_file: in
     header = F.concat_ws("\r\n", F.lit("WARC/1.1"), *[F.concat(F.lit(f"{k}: "), v) for k, v in fields.items()], F.lit("\r\n"))
     # Two line ends close each record, which is what the text writer puts after each row.
     record = F.concat(header.cast("binary"), block).cast("string")
-    both.select(record.alias("value")).write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", records_per_file).text(path)
+    both.select(record.alias("value")).write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", records_per_file).option("compression", "gzip").text(path)
