@@ -9,11 +9,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loansentry.llm.tables import stored
+from loansentry.llm.tables import discard, stored
 
 # Members of a bucket that one task compares with as many others.
 BLOCK = 256
 APART = np.arange(2)
+# Pairs that are formed at a time.
+PAIRS = 1 << 20
 
 
 def _is_forest_of_stars(links: DataFrame) -> bool:
@@ -49,19 +51,58 @@ def components(links: DataFrame) -> DataFrame:
     return links.select(F.col("a").alias("id"), F.col("b").alias("component"))
 
 
+def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """The rows of sorted batches, such that no block is cut, and where each block ends, for each of its rows."""
+    rest: pa.Table | None = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = table if rest is None else pa.concat_tables([rest, table])
+        keys = np.stack([table[c].to_numpy() for c in ("bucket", "low", "high")])
+        starts = np.concatenate([[0], np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1])
+        rest = table.slice(starts[-1])
+        if len(starts) > 1:
+            yield table.slice(0, starts[-1]), np.repeat(starts[1:], np.diff(starts))
+    if rest is not None and len(rest):
+        yield rest, np.full(len(rest), len(rest))
+
+
+def _spanning(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Numbers of links between groups a and b that connect what all of them connect."""
+    parent: dict[int, int] = {}
+
+    def top(x: int) -> int:
+        while parent.setdefault(x, x) != x:
+            parent[x] = x = parent[parent[x]]
+        return x
+
+    kept = []
+    for i, (p, q) in enumerate(zip(a.tolist(), b.tolist(), strict=True)):
+        p, q = top(p), top(q)
+        if p != q:
+            parent[p] = q
+            kept.append(i)
+    return np.array(kept, dtype=np.int64)
+
+
 def linked_groups(
     members: DataFrame,
     sketch: list[str],
     plausible: Callable[[str, str], Column],
     contents: Callable[[DataFrame], DataFrame],
-    linked: Callable[[Sequence[bytes], Sequence[bytes], np.ndarray, np.ndarray], np.ndarray],
+    linked: Callable[[Sequence[bytes], Sequence[bytes], np.ndarray, np.ndarray], np.ndarray] | None = None,
+    same: Callable[[Sequence[bytes], np.ndarray, np.ndarray], np.ndarray] | None = None,
+    hints: DataFrame | None = None,
+    alike: Callable[[Sequence[bytes], np.ndarray, np.ndarray], np.ndarray] | None = None,
 ) -> DataFrame:
     """Components of items with confirmed links, where linked items share at least one bucket.
 
     members: (bucket, id, *sketch), bucket and id long. plausible(p, q): a cheap test on the sketch
     columns with prefixes p and q that no true link fails. contents: gives (id, content) for (id), content
     binary. linked: for two lists of contents and their components, which pairs are links, as a matrix. Of the
-    links of an item to one component it need show one only, and none within a component.
+    links of an item to one component it need show one only, and none within a component. same, in its place: the
+    test for any pairs, given by their numbers in a list of contents; with it, pairs of many buckets are compared together.
+    It needs hints, short contents (id, content) of all items, and alike, a test on them that links pass: contents
+    are fetched only for members that have somebody alike in their bucket.
 
     First each bucket's members are compared with its smallest one only, which joins most copies in linear
     work. A bucket whose members then still belong to several components is compared in full, in blocks of
@@ -75,13 +116,17 @@ def linked_groups(
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            good = [bool(linked([x.as_py()], [y.as_py()], APART[:1], APART[1:])[0, 0]) for x, y in zip(batch["x"], batch["y"], strict=True)]
+            if same is not None:
+                good = same([*batch["x"].to_pylist(), *batch["y"].to_pylist()], np.arange(len(batch)), np.arange(len(batch)) + len(batch))
+            else:
+                good = [bool(linked([x.as_py()], [y.as_py()], APART[:1], APART[1:])[0, 0]) for x, y in zip(batch["x"], batch["y"], strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
     content = stored(contents(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()), "contents")
     both = pairs.join(content.select(F.col("id").alias("a"), F.col("content").alias("x")), "a")
     both = both.join(content.select(F.col("id").alias("b"), F.col("content").alias("y")), "b")
     links = stored(both.select("a", "b", "x", "y").mapInArrow(confirm, "a long, b long"), "links")
+    discard(content)
     groups = components(links)
 
     labelled = members.select("bucket", "id").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -111,11 +156,51 @@ def linked_groups(
         a, b = zip(*rows, strict=True) if rows else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
+    def open_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
+        """Rows of whole blocks, and the numbers of those to compare: of different components and, in a block of two parts, different parts."""
+        for rows, ends in _whole_blocks(batches):
+            labels, part, crossed = (rows[c].to_numpy() for c in ("component", "part", "crossed"))
+            after = np.concatenate([[0], np.cumsum(ends - np.arange(len(ends)) - 1)])
+            start = 0
+            while start < len(ends):
+                stop = max(start + 1, int(np.searchsorted(after, after[start] + PAIRS, side="right")) - 1)
+                i = np.repeat(np.arange(start, stop), np.diff(after[start : stop + 1]))
+                j = np.arange(len(i)) - (after[i] - after[start]) + i + 1
+                apart = (labels[i] != labels[j]) & (~crossed[i] | (part[i] != part[j]))
+                yield rows, i[apart], j[apart]
+                start = stop
+
+    def hopeful(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, i, j in open_pairs(batches):
+            found = alike(rows["content"].to_pylist(), i, j)
+            yield from rows.drop_columns(["content"]).take(np.union1d(i[found], j[found])).to_batches()
+
+    def forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, i, j in open_pairs(batches):
+            ids, labels = rows["id"].to_numpy(), rows["component"].to_numpy()
+            # A pair may share many buckets.
+            _, once = np.unique(np.stack([np.minimum(ids[i], ids[j]), np.maximum(ids[i], ids[j])]), axis=1, return_index=True)
+            i, j = i[once], j[once]
+            found = same(rows["content"].to_pylist(), i, j)
+            i, j = i[found], j[found]
+            kept = _spanning(labels[i], labels[j])
+            yield pa.RecordBatch.from_pydict({"a": pa.array(ids[i[kept]]), "b": pa.array(ids[j[kept]])})
+
     # Each part of a bucket meets each other part, and itself, in a block of its own.
     spread = mixed.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
     spread = spread.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    content = stored(contents(mixed.select("id").distinct()), "contents")
     spread = spread.select("bucket", "id", "component", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
-    more = spread.join(content, "id").groupBy("bucket", "low", "high").applyInArrow(forest, "a long, b long")
+    if same is None:
+        content = stored(contents(mixed.select("id").distinct()), "contents")
+        more = spread.join(content, "id").groupBy("bucket", "low", "high").applyInArrow(forest, "a long, b long")
+    else:
+        order = ["bucket", "low", "high"]
+        in_blocks = lambda rows: rows.repartition(*order).sortWithinPartitions(*order)
+        spread = spread.withColumn("crossed", F.col("low") < F.col("high"))
+        spread = in_blocks(spread.join(hints, "id").select(*spread.columns, "content")).mapInArrow(hopeful, spread.schema)
+        spread = stored(spread.distinct(), "hopeful")
+        content = stored(contents(spread.select("id").distinct()), "contents")
+        more = in_blocks(spread.join(content, "id")).mapInArrow(forests, "a long, b long")
     more = stored(more, "links")
+    discard(content)
     return groups if more.isEmpty() else components(links.unionAll(more))

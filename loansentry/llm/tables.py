@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+import weakref
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -14,6 +15,10 @@ from loansentry.sources.workspace import shared_root
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+# Where the tables lie that this process has stored and not discarded.
+_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
+
 @contextmanager
 def _shuffle_files_freed(spark: SparkSession) -> Iterator[None]:
     """Within it, Spark deletes a query's shuffle files as soon as the query has ended."""
@@ -41,7 +46,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df.sparkSession, name)
     with _shuffle_files_freed(df.sparkSession):
         df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete a table that `stored` returned, once all that was derived from it is stored too."""
+    spark = table.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -156,9 +156,37 @@ def test_lines_with_a_few_wrong_letters_are_similar():
     line = "The borrower repaid the whole amount before winter and nobody asked the branch about interest"
     # Made up for the test: one wrong letter in every fourth word
     wrong = " ".join(w[:-1] + "q" if i % 4 == 0 else w for i, w in enumerate(line.split()))
-    one, two = np.arange(2)[:1], np.arange(2)[1:]
-    assert lines.similar([line.encode()], [wrong.encode()], one, two, 80).all()
-    assert not lines.similar([line.encode()], [line[::-1].encode()], one, two, 80).any()
+    assert lines.near_pairs([line, wrong, line[::-1]], np.array([0, 0]), np.array([1, 2]), 80).tolist() == [True, False]
+
+
+def test_pairs_compared_together_are_those_of_the_edit_distance():
+    draw = random.Random(4)
+    texts = []
+    for size in [0, 1, 3, 10, 60, 200, lines.LONG] * 40:
+        text = [draw.choice("abcdé漢") for _ in range(size if size < lines.LONG or draw.random() < 0.1 else 100)]
+        texts.append("".join(text))
+        for _ in range(draw.randrange(1 + len(text) // 3)):
+            k = draw.randrange(len(text))
+            text[k] = draw.choice(["", "a", "xy", text[k]])
+        texts.append("".join(text))
+    left = np.arange(0, len(texts), 2)
+    want = [5 * lines.edit_distance(texts[i], texts[i + 1]) <= max(len(texts[i]), len(texts[i + 1])) for i in left]
+    assert lines.near_pairs(texts, left, left + 1, 80).tolist() == want and len(set(want)) == 2
+
+
+def test_chains_of_lines_are_linked_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr("loansentry.llm.grouping.BLOCK", 4)
+    draw = random.Random(6)
+    word = lambda: "".join(draw.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(6))
+    rows = []
+    for family in range(4):  # half of each line is the family's own; each line differs from the one before by one more word
+        own, moving = [word() for _ in range(10)], [word() for _ in range(10)]
+        for step in range(12):
+            rows.append((100 * family + step, " ".join(own + moving)))
+            moving[step % 10] = word()
+    draw.shuffle(rows)
+    found = lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert {r.doc_id for r in found if r.text} == {0, 100, 200, 300}
 
 
 def test_lines_with_other_numbers_stay(spark):
