@@ -198,6 +198,17 @@ def test_lines_with_other_numbers_stay(spark):
     }
 
 
+def test_only_shared_buckets_of_lines_become_rows(spark):
+    draw = random.Random(8)
+    made = [" ".join("".join(draw.choices("abcdefghij", k=9)) for _ in range(8)) for _ in range(200)]  # invented words
+    near = made[0][:-9] + "somewhere"
+    texts = spark.createDataFrame([("\n".join(made[:100]),), ("\n".join([*made[100:], near]),)], "text string").repartition(2)
+    found = lines.sketched_lines(texts, lambda _, read: np.arange(len(read.keys)), 201, 80)
+    assert found.where("bucket is null").count() == 201 and found.where("bucket is not null").count() <= 2 * lines.BANDS
+    members = lines.shared_buckets(found, 80).collect()
+    assert len({r.id for r in members}) == 2 and len({r.size for r in members}) == 1
+
+
 def test_lines_with_changed_words_are_found(spark):
     draw = random.Random(8)
     vocabulary = ["".join(draw.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(draw.randrange(2, 9))) for _ in range(3000)]
