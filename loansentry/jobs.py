@@ -629,7 +629,9 @@ def pd_score_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def calibrate_pd_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes every calibrated loan; returns the steps of the calibration."""
-    steps, calibrated = validation.calibration(changefeed.latest_loan_version(read_loans(spark, tables_dir)))
+    # Several passes read the current loans, which take a shuffle of all rows to find
+    current = _write_and_read(changefeed.latest_loan_version(read_loans(spark, tables_dir)), job_folder(spark, tables_dir, "current_loans"))
+    steps, calibrated = validation.calibration(current, job_folder(spark, tables_dir, "fitted_scores"))
     calibrated.write.mode("overwrite").parquet(job_folder(spark, tables_dir, "calibrated_loans"))
     return steps
 

@@ -61,11 +61,12 @@ def pd_score_validation(current: DataFrame, ranges: int = RANGES) -> DataFrame:
     return total.select(*keys, (F.col("defaulted") + F.col("good")).alias("loans"), "defaulted", auc.alias("auc"), (2 * auc - 1).alias("gini"))
 
 
-def calibration(current: DataFrame) -> tuple[DataFrame, DataFrame]:
+def calibration(current: DataFrame, folder: str | None = None) -> tuple[DataFrame, DataFrame]:
     """(steps, loans): the default probability of each range of scores, and every loan with its own.
 
     Isotonic regression of defaults on scores within [0, 1], so a higher score never has a lower probability. It is fitted on one
     weighted row per distinct score. A step joins all neighbouring scores with one probability, its share of defaults.
+    folder: where the fitted scores are written to and read back from. Otherwise each result counts the loans anew.
     """
     loans = scored_loans(current).where(F.col("pd_score").between(0.0, 1.0))
     counts = loans.groupBy("pd_score").agg(F.count(F.lit(1)).alias("loans"), F.count_if("is_default").alias("defaulted"))
@@ -76,6 +77,11 @@ def calibration(current: DataFrame) -> tuple[DataFrame, DataFrame]:
         fitted = rows.withColumn("prediction", F.lit(0.0))
     else:
         fitted = IsotonicRegression(weightCol="weight").fit(rows).transform(rows)
+    fitted = fitted.select("pd_score", "loans", "defaulted", "prediction")
+    if folder is not None:
+        # Known to be small, the scores are sent to the loans, which then aren't shuffled
+        fitted.write.mode("overwrite").parquet(folder)
+        fitted = fitted.sparkSession.read.schema(fitted.schema).parquet(folder)
     steps = fitted.groupBy("prediction").agg(
         F.min("pd_score").alias("score_from"), F.max("pd_score").alias("score_to"), F.sum("loans").alias("loans"), F.sum("defaulted").alias("defaulted")
     )

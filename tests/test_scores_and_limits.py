@@ -61,6 +61,13 @@ def test_calibration_equals_pooling_of_violators(current):
     assert validation.calibration(current.limit(0))[0].isEmpty()
 
 
+def test_stored_calibration_is_the_same_and_shuffles_no_loans(current, tmp_path):
+    current.write.parquet(f"{tmp_path}/loans")
+    steps, loans = validation.calibration(current.sparkSession.read.parquet(f"{tmp_path}/loans"), f"{tmp_path}/scores")
+    assert sorted(steps.collect()) == sorted(validation.calibration(current)[0].collect())
+    assert "SortMergeJoin" not in loans._jdf.queryExecution().executedPlan().toString()
+
+
 def test_drift_is_near_the_exact_distance(spark):
     loans = read_loans(spark, tables_dir("odd"))
     days = defaultdict(list)
