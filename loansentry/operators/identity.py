@@ -7,7 +7,7 @@ carry over, so loans are the connected components of these links.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loansentry import schemas
@@ -24,9 +24,9 @@ def _comparable(name: str) -> Column:
     return F.coalesce(F.concat(F.lit("="), upper_ascii(F.trim(F.col(name)))), F.lit(""))
 
 
-def _digest(values: list[Column]) -> list[Column]:
-    """128 bits, as two longs, that stand for a list of texts."""
-    return [F.xxhash64(F.lit(seed), *values).alias(f"d{seed}") for seed in (1, 2)]
+def _digest(values: list[Column], left_out: int = 0) -> list[Column]:
+    """128 bits, as two longs, that stand for a list of texts; other ones for each number of the column left out."""
+    return [F.xxhash64(F.lit(seed + 2 * left_out), *values).alias(f"d{seed}") for seed in (1, 2)]
 
 
 def _written(df: DataFrame, path: str) -> DataFrame:
@@ -63,12 +63,11 @@ def identified_loans(loans: DataFrame, folder: str) -> DataFrame:
     texts = loans.select(*[v.alias(f"v{k}") for k, v in enumerate(values)]).distinct()
     names = [F.col(f"v{k}") for k in range(len(values))]
     kinds = _written(texts.select(*names, *_digest(names), F.monotonically_increasing_id().alias("number")), f"{folder}/kinds")
-    left_out = [
-        F.struct(F.lit(k).alias("k"), *_digest(names[:k] + names[k + 1 :])) for k in range(len(names))
-    ]
-    keys = kinds.select("number", F.inline(F.array(*left_out)))
-    least = keys.groupBy("k", "d1", "d2").agg(F.min("number").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    links = keys.join(least, ["k", "d1", "d2"]).select(F.col("number").alias("a"), "b")
+    left_out = [F.struct(*_digest(names[:k] + names[k + 1 :], k + 1)) for k in range(len(names))]
+    # Eight short rows for each kind of row are by far the most there is to shuffle, so it is done once. Sorted, a running
+    # minimum needs no more memory for a large group than for a small one.
+    alike = Window.partitionBy("d1", "d2").orderBy("number").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    links = kinds.select("number", F.inline(F.array(*left_out))).select(F.col("number").alias("a"), F.min("number").over(alike).alias("b")).where("a <> b")
     component = connected(links, folder)
     numbered = kinds.join(component, F.col("number") == F.col("a"), "left").select("d1", "d2", F.coalesce("b", "number").alias("loan_number"))
     rows = loans.select("*", *_digest(values)).join(numbered, ["d1", "d2"]).drop("d1", "d2")
