@@ -40,6 +40,7 @@ def with_reasons(loans: DataFrame, rules: Sequence[Rule] = DEFAULT_SUITE) -> Dat
     rules = applicable(rules, loans)
     scanned = loans.select(
         F.struct(*schemas.LOAN_COLUMNS).alias("_raw"),
+        F.xxhash64(*schemas.LOAN_COLUMNS).alias("_hash"),
         *[
             nan_to_null(c).alias(c) if c in schemas.SCORE_COLUMNS else F.col(c)
             for c in schemas.LOAN_COLUMNS
@@ -48,17 +49,17 @@ def with_reasons(loans: DataFrame, rules: Sequence[Rule] = DEFAULT_SUITE) -> Dat
     none = F.array(F.lit(None).cast("string"))
     failed = [F.when(rule.failure(), F.lit(rule.label)) for rule in rules if rule.is_row_rule]
     # array_except drops the nulls, and is code-generated.
-    tagged = scanned.select("_raw", F.array_except(F.array(*failed, F.lit(None).cast("string")), none).alias("_reasons"))
+    tagged = scanned.select("_raw", "_hash", F.array_except(F.array(*failed, F.lit(None).cast("string")), none).alias("_reasons"))
     for rule in rules:
         if rule.kind == "unique":
             value = F.col(f"_raw.{rule.column}")
             keys = repeated_keys(loans.where(F.col(rule.column).isNotNull()), rule.column).withColumn("_spread", F.lit(0).cast("long"))
-            spread = F.when(value.isNull(), F.xxhash64("_raw")).otherwise(F.lit(0))
+            spread = F.when(value.isNull(), F.col("_hash")).otherwise(F.lit(0))
             nulls_repeat = loans.where(F.col(rule.column).isNull()).select(F.count(F.lit(1)) > 1).scalar()
             tagged = tagged.join(keys, (value == F.col("_key")) & (spread == F.col("_spread")), "left")
             repeated = F.col("_repeated") | (value.isNull() & nulls_repeat)
             more = F.array_except(F.array(F.when(repeated, F.lit(rule.label))), none)
-            tagged = tagged.select("_raw", F.concat("_reasons", more).alias("_reasons"))
+            tagged = tagged.select("_raw", "_hash", F.concat("_reasons", more).alias("_reasons"))
     reasons = F.array_sort(F.array_distinct("_reasons"))
     return tagged.select(*[F.col(f"_raw.{c}").alias(c) for c in schemas.LOAN_COLUMNS], reasons.alias("reasons"))
 

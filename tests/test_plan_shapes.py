@@ -70,3 +70,8 @@ def test_history_lag_has_no_global_window_over_runs(spark):
     plan = _plan(history.run_over_run_delta(read_results(spark, tables_dir("sf0.001"))))
     # every window over runs is partitioned by a time bucket; only the bucket summary is global
     assert "Window [lag(" in plan
+
+
+def test_hotspots_shuffle_only_the_columns_they_count(spark):
+    plan = jobs.failure_hotspots(spark, tables_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "xxhash64(_raw" not in plan
