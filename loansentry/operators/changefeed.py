@@ -35,21 +35,22 @@ def _event_order() -> Column:
     return F.struct("event_time", "ingested_at", "update_id")
 
 
-def latest_loan_version(loans: DataFrame) -> DataFrame:
+def latest_loan_version(loans: DataFrame, **summaries: Column) -> DataFrame:
     """One row per non-null loan_id: the most recently loaded version.
 
     Greatest loaded_at wins (text order is time order, null lowest); ties go to
     the greatest row comparing the other columns in table order (nulls lowest,
     NaN above all numbers). Identical repeats collapse to one row.
+    summaries: further columns, aggregates over all rows of a loan_id.
     """
     others = [c for c in schemas.LOAN_COLUMNS if c not in ("loan_id", "loaded_at")]
     best = (
         loans.where(F.col("loan_id").isNotNull())
         .groupBy("loan_id")
-        .agg(F.max(F.struct("loaded_at", *others)).alias("_best"))
+        .agg(F.max(F.struct("loaded_at", *others)).alias("_best"), *[value.alias(name) for name, value in summaries.items()])
     )
     return best.select(
-        *[F.col("loan_id") if c == "loan_id" else F.col(f"_best.{c}").alias(c) for c in schemas.LOAN_COLUMNS]
+        *[F.col("loan_id") if c == "loan_id" else F.col(f"_best.{c}").alias(c) for c in schemas.LOAN_COLUMNS], *summaries
     )
 
 
@@ -84,29 +85,29 @@ def loan_event_state(updates: DataFrame, keys: tuple[str, ...] = ("loan_id",)) -
     return updates.where(F.col("loan_id").isNotNull()).groupBy(*keys).agg(*aggs)
 
 
-def merge_loan_updates(loans: DataFrame, updates: DataFrame) -> DataFrame:
+def merge_loan_updates(loans: DataFrame, updates: DataFrame, **summaries: Column) -> DataFrame:
     """Apply the change feed to the current loan versions: upserts and deletes.
 
     An UPSERT sets its non-null value columns; a DELETE removes the loan, and a
     later UPSERT recreates it with nulls in the columns no later event set. A
-    loan unknown to the snapshot is inserted the same way. Adds last_event_time.
+    loan unknown to the snapshot is inserted the same way. Adds last_event_time, and `summaries` of the snapshot's rows as `latest_loan_version` does.
     """
-    return merge_with_state(loans, loan_event_state(updates))
+    return merge_with_state(loans, loan_event_state(updates), **summaries)
 
 
-def merge_with_state(loans: DataFrame, state: DataFrame) -> DataFrame:
+def merge_with_state(loans: DataFrame, state: DataFrame, **summaries: Column) -> DataFrame:
     """Overlay per-loan event state (as built by `loan_event_state`) on the current loan versions."""
-    return _overlaid(loans, state).where("_present").select(*schemas.LOAN_COLUMNS, "last_event_time")
+    return _overlaid(loans, state, **summaries).where("_present").select(*schemas.LOAN_COLUMNS, "last_event_time", *summaries)
 
 
-def _overlaid(loans: DataFrame, state: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
+def _overlaid(loans: DataFrame, state: DataFrame, carried: tuple[str, ...] = (), **summaries: Column) -> DataFrame:
     """Every loan of the snapshot or the feed after the feed, beside what it was before.
 
     `_present` tells whether the feed leaves the loan in the book, `_in_base` whether the snapshot has
     it; `_before_<column>` holds the snapshot's value. So a report on what moved needs no second join.
     carried: further columns of `state` to keep.
     """
-    base = latest_loan_version(loans).withColumn("_in_base", F.lit(True))
+    base = latest_loan_version(loans, **summaries).withColumn("_in_base", F.lit(True))
     joined = base.join(state, "loan_id", "full_outer")
     deleted_ever = F.col("_last_delete").isNotNull()
     columns = []
@@ -132,6 +133,7 @@ def _overlaid(loans: DataFrame, state: DataFrame, carried: tuple[str, ...] = ())
         F.col("_in_base").isNotNull().alias("_in_base"),
         *[F.col(c).alias(f"_before_{c}") for c in VALUE_COLUMNS],
         *carried,
+        *summaries,
     )
 
 

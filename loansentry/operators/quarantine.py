@@ -29,17 +29,18 @@ def repeated_keys(loans: DataFrame, column: str) -> DataFrame:
     )
 
 
-def with_reasons(loans: DataFrame, rules: Sequence[Rule] = DEFAULT_SUITE) -> DataFrame:
+def with_reasons(loans: DataFrame, rules: Sequence[Rule] = DEFAULT_SUITE, kept: Sequence[str] = ()) -> DataFrame:
     """Every input row with its 15 columns unchanged plus `reasons`, the sorted failed labels.
 
     Predicates see NaN as null, as the suite does; the returned values are the
     raw ones. Row rules are decided before the join, which then carries each row once
     and its reasons. The uniqueness rule joins the repeated keys, one row each. Null keys match
     nothing there and are spread over all tasks; one count tells whether they repeat.
+    kept: further columns of `loans` to return.
     """
     rules = applicable(rules, loans)
     scanned = loans.select(
-        F.struct(*schemas.LOAN_COLUMNS).alias("_raw"),
+        F.struct(*schemas.LOAN_COLUMNS, *kept).alias("_raw"),
         F.xxhash64(*schemas.LOAN_COLUMNS).alias("_hash"),
         *[
             nan_to_null(c).alias(c) if c in schemas.SCORE_COLUMNS else F.col(c)
@@ -61,7 +62,7 @@ def with_reasons(loans: DataFrame, rules: Sequence[Rule] = DEFAULT_SUITE) -> Dat
             more = F.array_except(F.array(F.when(repeated, F.lit(rule.label))), none)
             tagged = tagged.select("_raw", "_hash", F.concat("_reasons", more).alias("_reasons"))
     reasons = F.array_sort(F.array_distinct("_reasons"))
-    return tagged.select(*[F.col(f"_raw.{c}").alias(c) for c in schemas.LOAN_COLUMNS], reasons.alias("reasons"))
+    return tagged.select(*[F.col(f"_raw.{c}").alias(c) for c in (*schemas.LOAN_COLUMNS, *kept)], reasons.alias("reasons"))
 
 
 def split(loans: DataFrame, rules: Sequence[Rule] = DEFAULT_SUITE) -> tuple[DataFrame, DataFrame]:

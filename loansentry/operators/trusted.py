@@ -25,11 +25,10 @@ def judged_loans(loans: DataFrame, updates: DataFrame, rates: DataFrame, as_of:
     more than one customer, since the id then stands for several loans.
     """
     standard = standardise_loans(loans).select(*schemas.LOAN_COLUMNS)
-    merged = merge_loan_updates(standard, updates)
+    # Told by the aggregate that finds the current versions, so that loans are shuffled once
+    merged = merge_loan_updates(standard, updates, _shared=F.min("customer_id") < F.max("customer_id"))
     row_rules = [rule for rule in DEFAULT_SUITE if rule.is_row_rule]
-    # The customers of an id come from an aggregate over the same key as the merge
-    customers = standard.where("loan_id is not null").groupBy("loan_id").agg((F.min("customer_id") < F.max("customer_id")).alias("_shared"))
-    judged = in_reporting_currency(with_reasons(merged, row_rules), rates, as_of).join(customers, "loan_id", "left")
+    judged = in_reporting_currency(with_reasons(merged, row_rules, ["_shared"]), rates, as_of)
     more = F.array_compact(F.array(F.when(F.col("rate").isNull(), F.lit(NO_RATE)), F.when(F.col("_shared"), F.lit(SHARED_ID))))
     return judged.select(
         *schemas.LOAN_COLUMNS, "amount_reporting", "ead_reporting", F.array_sort(F.concat("reasons", more)).alias("reasons")

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from loansentry import jobs
-from loansentry.operators import changefeed, history, synthetic
+from loansentry.operators import changefeed, history, synthetic, trusted
 from loansentry.operators.suite import run_suite
-from loansentry.sources.tables import read_loans, read_results, scan_loans
+from loansentry.sources.tables import read_loans, read_rates, read_results, read_updates, scan_loans
 from tests.conftest import tables_dir
 
 
@@ -75,3 +75,16 @@ def test_history_lag_has_no_global_window_over_runs(spark):
 def test_hotspots_shuffle_only_the_columns_they_count(spark):
     plan = jobs.failure_hotspots(spark, tables_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert "xxhash64(_raw" not in plan
+
+
+def test_trusted_book_shuffles_loans_once(spark):
+    loans, updates, rates = (read(spark, tables_dir("sf0.001")) for read in (read_loans, read_updates, read_rates))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As for tables that are too large to broadcast
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(trusted.judged_loans(loans, updates, rates, "2027-01-31"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # Once for the loans and once for the change feed
+    assert plan.count("Exchange hashpartitioning(loan_id") == 2
