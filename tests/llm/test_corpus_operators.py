@@ -302,6 +302,21 @@ def test_archives_come_back_as_they_were(spark, scratch):
     assert found["http://a/1"].warc_date == "2001-02-03T04:05:06Z"
 
 
+def test_line_sketches_are_deleted_before_texts_are_compared(docs, monkeypatch):
+    names, order, stored, discard, groups = {}, [], lines.stored, lines.discard, lines.linked_groups
+
+    def remember(df, name):
+        table = stored(df, name)
+        names[id(table)] = name
+        return table
+
+    monkeypatch.setattr(lines, "stored", remember)
+    monkeypatch.setattr(lines, "discard", lambda table: order.append(names[id(table)]) or discard(table))
+    monkeypatch.setattr(lines, "linked_groups", lambda *given, **more: order.append("compared") or groups(*given, **more))
+    assert lines.without_repeated_lines(docs).count() == docs.count()
+    assert order.index("line-sketches") < order.index("compared")
+
+
 @pytest.mark.parametrize("job", [minhash.near_duplicates, suffixes.without_repeated_strings, sentence_spans.without_repeated_spans, lines.without_repeated_lines])
 def test_empty_tables_give_empty_results(docs, job):
     assert job(docs.limit(0)).isEmpty()
