@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from loansentry.llm import archives, decontamination, language_id, lines, minhash, mixing, quality_classifier, quality_rules, sentence_spans, suffixes
+from loansentry.llm import archives, decontamination, grouping, language_id, lines, minhash, mixing, quality_classifier, quality_rules, sentence_spans, suffixes
 
 SCHEMA = "doc_id long, text string, lang string, source string, low int, key string"
 VOCABULARY = {
@@ -189,6 +189,32 @@ def test_chains_of_lines_are_linked_across_blocks(spark, monkeypatch):
     assert {r.doc_id for r in found if r.text} == {0, 100, 200, 300}
 
 
+@pytest.mark.parametrize("wide", [1, 16])
+def test_large_buckets_are_compared_in_full_and_each_pair_once(spark, monkeypatch, wide):
+    monkeypatch.setattr(grouping, "BLOCK", 4)
+    monkeypatch.setattr(grouping, "WIDE", wide)
+    counts, stored, compared = [], grouping.stored, spark.sparkContext.accumulator(0)
+
+    def counted(df, name):
+        table = stored(df, name)
+        counts.append(table.count())
+        return table
+
+    def same(values, left, right):
+        compared.add(len(left))
+        return np.array([int(values[i]) // 20 == int(values[j]) // 20 == 1 for i, j in zip(left, right, strict=True)], dtype=bool)
+
+    monkeypatch.setattr(grouping, "stored", counted)
+    alike = lambda values, left, right: np.array([int(values[i]) // 10 == int(values[j]) // 10 or int(values[j]) > 19 < int(values[i]) for i, j in zip(left, right, strict=True)], dtype=bool)
+    members = spark.range(40).selectExpr("explode(array(1L, 2L, 3L)) AS bucket", "id", "1L AS size").where("id < 37 + bucket")
+    texts = spark.range(40).selectExpr("id", "CAST(CAST(id AS STRING) AS BINARY) AS content")
+    found = grouping.linked_groups(members, ["size"], lambda p, q: F.lit(True), lambda ids: texts.join(ids, "id", "left_semi"), same=same, hints=texts, alike=alike)
+    assert {(r.id, r.component) for r in found.distinct().collect()} == {(i, 20) for i in range(21, 40)}
+    if wide > 1:
+        # Of the first 20 items none are linked, so all their pairs that are alike are compared, beside those with the smallest item
+        assert max(counts) <= 120 and 39 + 90 + 19 <= compared.value <= 39 + 90 + 190
+
+
 def test_lines_with_other_numbers_stay(spark):
     table = "2019 | 4512\n2020 | 9877\n2019 | 4512\n11 222 3333 44 555 loans\n99 876 1204 73 018 loans"
     found = lines.without_repeated_lines(spark.createDataFrame([(1, table), (2, "2021 | 1306\n2020 | 9877")], "doc_id long, text string"))
